@@ -22,7 +22,12 @@ def space_tokens(line: Column) -> Column:
 
 def decode_utf8(data: Column) -> Column:
     """Bytes decoded as UTF-8; each invalid sequence becomes U+FFFD."""
-    return F.decode(data, "UTF-8")
+    return F.make_valid_utf8(data.cast("string"))
+
+
+def encode_utf8(text: Column) -> Column:
+    """Text as UTF-8 bytes."""
+    return F.encode(text, "UTF-8")
 
 
 def comma_line(*cols: Column) -> Column:
