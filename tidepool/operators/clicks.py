@@ -76,7 +76,12 @@ def city_click_counts(actions: DataFrame, cities: DataFrame, products: DataFrame
 
     A missing city name is counted under the label ``null``.
     """
-    pairs = click_pair_counts(actions, keys)
+    return city_counts_from_pairs(click_pair_counts(actions, keys), cities, products, keys)
+
+
+def city_counts_from_pairs(pairs: DataFrame, cities: DataFrame, products: DataFrame,
+                           keys: Sequence[str] = ()) -> DataFrame:
+    """:func:`city_click_counts` from (keys, click_product_id, city_id, n) pair counts."""
     joined = join_click_dimensions(pairs, cities, products)
     return (joined.groupBy(*keys, "area", "product_name", city_label(F.col("city_name")).alias("label"))
             .agg(F.sum("n").alias("n")))
@@ -104,7 +109,13 @@ def area_product_click_counts(actions: DataFrame, cities: DataFrame, products: D
 def area_product_remarks(actions: DataFrame, cities: DataFrame, products: DataFrame,
                          style: str = "fixed", keys: Sequence[str] = ()) -> DataFrame:
     """Per (keys, area, product_name): click count and city-share remark."""
-    state = area_product_city_state(city_click_counts(actions, cities, products, keys), keys)
+    return remarks_from_pairs(click_pair_counts(actions, keys), cities, products, style, keys)
+
+
+def remarks_from_pairs(pairs: DataFrame, cities: DataFrame, products: DataFrame,
+                       style: str = "fixed", keys: Sequence[str] = ()) -> DataFrame:
+    """:func:`area_product_remarks` from (keys, click_product_id, city_id, n) pair counts."""
+    state = area_product_city_state(city_counts_from_pairs(pairs, cities, products, keys), keys)
     return state.select(*keys, "area", "product_name", "click_count",
                         share_remark("cities", "click_count", style).alias("remark"))
 
