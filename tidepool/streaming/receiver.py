@@ -34,16 +34,19 @@ class LineLogReader(DataSourceStreamReader):
         return {"seq": 0}
 
     def latestOffset(self) -> dict:
-        """One past the largest ``seq``, from the Parquet row-group statistics only."""
+        """One past the largest ``seq``, from the Parquet footers' column statistics only."""
         import pyarrow.dataset as ds
+        import pyarrow.parquet as pq
 
+        data = ds.dataset(self.path, format="parquet")
         top = -1
-        for fragment in ds.dataset(self.path, format="parquet").get_fragments():
-            fragment.ensure_complete_metadata()
-            for group in fragment.row_groups:
-                stats = group.statistics.get("seq") if group.statistics else None
-                if stats and stats.get("max") is not None:
-                    top = max(top, int(stats["max"]))
+        for path in data.files:
+            meta = pq.ParquetFile(data.filesystem.open_input_file(path)).metadata
+            column = meta.schema.names.index("seq")
+            for group in range(meta.num_row_groups):
+                stats = meta.row_group(group).column(column).statistics
+                if stats is not None and stats.has_min_max:
+                    top = max(top, int(stats.max))
         return {"seq": top + 1}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
