@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from tidepool.session import ship_package
+
 
 @dataclass(frozen=True)
 class MergeableAggregate:
@@ -74,6 +76,7 @@ def _merge_group(agg: MergeableAggregate, keys: Sequence[str], result_name: str)
 
 def partial_buffers(df: DataFrame, agg: MergeableAggregate, keys: Sequence[str] = ()) -> DataFrame:
     """One buffer per key and input partition, folded inside each task."""
+    ship_package(df.sparkSession)
     key_fields = [df.schema[k] for k in keys]
     schema = StructType(key_fields + list(agg.buffer_schema.fields))
     return df.mapInPandas(_partials(agg, keys), schema)
@@ -105,6 +108,8 @@ def register_merge_function(spark: SparkSession, name: str, agg: MergeableAggreg
     Called over partial buffers (one row per key and partition), it sees few
     rows per group however large the input was.
     """
+    ship_package(spark)
+
     def merge_and_finish(buffers: pd.DataFrame) -> float:
         buffer = agg.initialize()
         if isinstance(buffers, pd.DataFrame):

@@ -37,12 +37,10 @@ def rows_to_cells(rows: DataFrame, key_col: str, family: str, qualifiers: Sequen
         encode_utf8(F.col("cell.text")).alias("value"), "version")
 
 
-def current_cells(cells: DataFrame, key: Sequence[Column | str] = tuple(CELL_KEY)) -> DataFrame:
+def current_cells(cells: DataFrame, key: Sequence[str] = tuple(CELL_KEY)) -> DataFrame:
     """The newest version of every cell: one row per cell key with its value and version."""
     newest = cells.groupBy(*key).agg(F.max(F.struct("version", "value")).alias("_newest"))
-    names = [c if isinstance(c, str) else None for c in key]
-    keep = [F.col(n) for n in names if n] if all(names) else [c for c in newest.columns if c != "_newest"]
-    return newest.select(*keep, F.col("_newest.value").alias("value"), F.col("_newest.version").alias("version"))
+    return newest.select(*key, F.col("_newest.value").alias("value"), F.col("_newest.version").alias("version"))
 
 
 def upsert_cells(store: DataFrame, updates: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import new_work_path
+
 # monotonically_increasing_id puts the partition index above bit 33.
 _PARTITION_SHIFT = 1 << 33
 
@@ -36,24 +38,25 @@ def with_positions(df: DataFrame, order: Column, position_col: str = "position",
                    one_based: bool = True, total_col: str | None = None) -> DataFrame:
     """Number rows consecutively in the global order ``order``, without a single-task window.
 
-    The rows are range-partitioned and sorted, then checkpointed so the
-    layout is fixed; each partition's row count is summed into a start
-    offset (a table with one row per partition, broadcast), and a row's
-    position is its partition's offset plus its index inside the partition.
-    ``total_col`` optionally adds the number of rows.
+    One pass range-partitions and sorts the rows, tags each with its
+    partition and its index inside the partition, and writes them as a table
+    in the shared folder, which fixes the layout and cuts the lineage.  The
+    partition sizes (one row per partition, broadcast) give each partition's
+    start, and a row's position is that start plus its index.  ``total_col``
+    optionally adds the number of rows.
     """
-    from tidepool.session import shared_dir
-
-    shared_dir(df.sparkSession)
-    ordered = df.orderBy(order).checkpoint(eager=True)
-    tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
-                            F.monotonically_increasing_id().alias("_mid"))
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    spark = df.sparkSession
+    tagged = df.orderBy(order).select("*", F.spark_partition_id().alias("_part"),
+                                      F.monotonically_increasing_id().alias("_mid"))
+    path = new_work_path(spark, "ordered")
+    tagged.write.parquet(path)
+    stored = spark.read.parquet(path)
+    sizes = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
                            F.sum("_rows").over(Window.partitionBy()).alias("_total"))
     first = 1 if one_based else 0
-    positioned = tagged.join(F.broadcast(offsets), "_part").withColumn(
+    positioned = stored.join(F.broadcast(offsets), "_part").withColumn(
         position_col,
         (F.col("_offset") + F.col("_mid") - F.col("_part").cast("bigint") * F.lit(_PARTITION_SHIFT)
          + F.lit(first)).cast("bigint"))

@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tidepool.functions.json_records import is_json_object, json_number_field, json_string_field, parse_json_line
 from tidepool.operators.aggregates import aggregate, mean_aggregate, partial_buffers, register_merge_function
+from tidepool.operators.records import conform
 from tidepool.session import new_work_path
 from tidepool.sources.files import read_json_lines, read_text_lines, write_parquet
 from tidepool.sources.tables import read_table
@@ -61,14 +62,6 @@ def avg_age_sql(spark: SparkSession, path: str, function_name: str = "avg_age")
     return spark.sql(f"SELECT {function_name}(named_struct('total', total, 'n', n)) AS avg_age FROM `{name}`")
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Bind rows to a record type by field name; a missing field is an error."""
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
-    if missing:
-        raise ValueError(f"records lack the fields {missing}")
-    return df.to(schema)
-
-
 def avg_age_typed(spark: SparkSession, path: str) -> DataFrame:
     """Mean age over (username, age) records with a user-defined mergeable aggregate."""
     people = conform(read_people(spark, path), PERSON_TYPE)

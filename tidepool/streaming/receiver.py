@@ -11,11 +11,15 @@ are skipped (the marker does not end the stream).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from tidepool.session import ship_package
+
 SOURCE_NAME = "line_log"
 
 
@@ -93,9 +97,10 @@ class LineLogSource(DataSource):
 
 def read_line_log(spark: SparkSession, path: str, marker: str | None = "==end==", splits: int = 4) -> DataFrame:
     """Stream of (value, arrival) from the line log at ``path``, skipping the marker line."""
-    from tidepool.session import ship_package
-
     ship_package(spark)
+    # The source is planned in a separate Python process that may not see
+    # this package, so its classes travel by value.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(LineLogSource)
     reader = spark.readStream.format(SOURCE_NAME).option("path", path).option("splits", str(int(splits)))
     if marker is not None:
