@@ -112,3 +112,11 @@ def test_sample_with_replacement_repeats_for_a_seed(spark):
     first = sorted(r.id for r in partitions.sample_with_replacement(df, 2.0, 1).collect())
     again = sorted(r.id for r in partitions.sample_with_replacement(df, 2.0, 1).collect())
     assert first == again and abs(len(first) - 2000) < 6 * (2000 ** 0.5)
+
+
+def test_preview_rows_is_the_ordered_head(spark):
+    from tidepool.operators.ranking import preview_rows
+
+    df = spark.range(100).repartition(5)
+    assert [r.id for r in preview_rows(df.select((99 - df.id).alias("id")), 3, ["id"]).collect()] == [0, 1, 2]
+    assert preview_rows(df).count() == 20

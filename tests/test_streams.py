@@ -118,3 +118,10 @@ def test_consumer_lag_counts_records_at_or_after_position(spark):
     got = {(r.group_id, r.topic, r.partition): (r.position, r.log_end, r.pending)
            for r in topics.consumer_lag(recs, commits).collect()}
     assert got == {("g", "t", 0): (4, 8, 2), ("g", "t", 1): (None, 1, 1)}
+
+
+def test_kafka_starting_offsets_json():
+    import json
+
+    got = json.loads(topics.kafka_starting_offsets("word_lines", {0: 12}, partitions=[0, 1, 2]))
+    assert got == {"word_lines": {"0": 12, "1": -2, "2": -2}}

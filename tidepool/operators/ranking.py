@@ -67,3 +67,12 @@ def top_k_by_histogram(df: DataFrame, value_col: str, k: int, rank_col: str = "r
         (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1).cast("int").alias(rank_col),
     ).where(F.col(rank_col) <= k)
     return df.join(F.broadcast(ranks), df[value_col] == ranks["_v"], "inner").drop("_v")
+
+
+def preview_rows(df: DataFrame, n: int = 20, order: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` rows, after sorting by ``order`` when the preview must be repeatable.
+
+    With an order, Spark plans a top-``n`` per task and merges only those.
+    """
+    ordered = df.orderBy(*order) if order else df
+    return ordered.limit(int(n))
