@@ -120,3 +120,12 @@ def test_preview_rows_is_the_ordered_head(spark):
     df = spark.range(100).repartition(5)
     assert [r.id for r in preview_rows(df.select((99 - df.id).alias("id")), 3, ["id"]).collect()] == [0, 1, 2]
     assert preview_rows(df).count() == 20
+
+
+def test_positions_spread_a_hot_value(spark):
+    df = spark.createDataFrame([(7,)] * 3000 + [(v,) for v in range(3000)], "v long").repartition(4)
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    got = values.with_positions(df, F.col("v").desc())
+    rows = sorted((r.position, r.v) for r in got.collect())
+    assert [p for p, _ in rows] == list(range(1, 6001))
+    assert [v for _, v in rows] == sorted([7] * 3000 + list(range(3000)), reverse=True)

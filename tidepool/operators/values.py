@@ -38,7 +38,9 @@ def with_positions(df: DataFrame, order: Column, position_col: str = "position",
                    one_based: bool = True, total_col: str | None = None) -> DataFrame:
     """Number rows consecutively in the global order ``order``, without a single-task window.
 
-    One pass range-partitions and sorts the rows, tags each with its
+    Equal values are ordered by their input row id, so a value shared by a
+    large share of the rows still spreads over many range partitions.  One
+    pass range-partitions and sorts the rows, tags each with its
     partition and its index inside the partition, and writes them as a table
     in the shared folder, which fixes the layout and cuts the lineage.  The
     partition sizes (one row per partition, broadcast) give each partition's
@@ -46,8 +48,9 @@ def with_positions(df: DataFrame, order: Column, position_col: str = "position",
     optionally adds the number of rows.
     """
     spark = df.sparkSession
-    tagged = df.orderBy(order).select("*", F.spark_partition_id().alias("_part"),
-                                      F.monotonically_increasing_id().alias("_mid"))
+    with_tie = df.select("*", F.monotonically_increasing_id().alias("_tie"))
+    tagged = with_tie.orderBy(order, F.col("_tie")).drop("_tie").select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
     path = new_work_path(spark, "ordered")
     tagged.write.parquet(path)
     stored = spark.read.parquet(path)
