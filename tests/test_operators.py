@@ -129,3 +129,10 @@ def test_positions_spread_a_hot_value(spark):
     rows = sorted((r.position, r.v) for r in got.collect())
     assert [p for p, _ in rows] == list(range(1, 6001))
     assert [v for _, v in rows] == sorted([7] * 3000 + list(range(3000)), reverse=True)
+
+
+def test_category_action_counts(spark):
+    rows = [(3, None, None), (-1, "3,4", None), (-1, None, "4,4,x"), (0, "", None)]
+    df = spark.createDataFrame(rows, "click_category_id long, order_category_ids string, pay_category_ids string")
+    got = {r.category_id: (r.click_count, r.order_count, r.pay_count) for r in actions.category_action_counts(df).collect()}
+    assert got == {3: (1, 1, 0), 4: (0, 1, 2), 0: (1, 0, 0)}

@@ -30,3 +30,26 @@ def session_page_lists(actions: DataFrame) -> DataFrame:
     return grouped.select("session_id", "user_id",
                           F.transform("visits", lambda v: v["page_id"]).alias("pages"),
                           F.size("visits").cast("bigint").alias("action_count"))
+
+
+def _id_list(text_col: str, kind: str) -> Column:
+    ids = F.split(F.coalesce(F.col(text_col), F.lit("")), ",", -1)
+    return F.transform(ids, lambda x: F.struct(x.try_cast("bigint").alias("category_id"), F.lit(kind).alias("kind")))
+
+
+def category_action_counts(actions: DataFrame) -> DataFrame:
+    """Per category id: clicks (click_category_id above -1), orders and payments (ids in the lists).
+
+    One scan turns every row into its (category_id, kind) events; the counts
+    are combined inside each task before the shuffle by category.
+    """
+    click = F.when(F.col("click_category_id") > F.lit(-1),
+                   F.array(F.struct(F.col("click_category_id").alias("category_id"), F.lit("click").alias("kind"))))
+    events = actions.select(F.explode(F.concat(
+        F.coalesce(click, F.array().cast("array<struct<category_id:bigint,kind:string>>")),
+        _id_list("order_category_ids", "order"), _id_list("pay_category_ids", "pay"))).alias("e"))
+    return (events.where(F.col("e.category_id").isNotNull())
+            .groupBy(F.col("e.category_id").alias("category_id"))
+            .agg(F.count_if(F.col("e.kind") == "click").alias("click_count"),
+                 F.count_if(F.col("e.kind") == "order").alias("order_count"),
+                 F.count_if(F.col("e.kind") == "pay").alias("pay_count")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import actions as ops
 from tidepool.operators import partitions
+from tidepool.operators.ranking import top_k_by_histogram
 from tidepool.operators.words import word_count
 from tidepool.session import new_work_path
 from tidepool.sources.tables import read_table
@@ -61,3 +62,16 @@ def coalesce_rows(spark: SparkSession, tables_dir: str, n: int = 4, shuffle: boo
 def repartition_and_glom(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     """Rows per partition after spreading the action log evenly over ``n`` partitions."""
     return partitions.partition_sizes(read_table(spark, tables_dir, ACTIONS), n)
+
+
+def top_categories_by_actions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` leading categories by clicks, then orders, then payments, ties included.
+
+    Clicks count rows whose click_category_id is above -1; orders and
+    payments count every id in the comma-joined order and pay lists.  rank =
+    1 + the number of categories with a larger (clicks, orders, payments).
+    """
+    counts = ops.category_action_counts(read_table(spark, tables_dir, ACTIONS))
+    keyed = counts.withColumn("_key", F.struct("click_count", "order_count", "pay_count"))
+    return top_k_by_histogram(keyed, "_key", k).select(
+        "category_id", "click_count", "order_count", "pay_count", "rank")
