@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the rows of a reference SQL query run in DuckDB."""
+"""Comparing a Spark result with the rows of an expected-result SQL query run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,9 +1,8 @@
-"""Click reports: golden cases, partition independence, plans and the reference SQL."""
+"""Click reports: golden cases, partition independence, plans and the expected-result SQL."""
 
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, data_dir
 from tidepool.operators import clicks as ops
@@ -101,7 +100,7 @@ def test_flagship_plan_limits_per_area_and_runs_no_python(spark, workdir):
     "click_rank_by_area", "top_three_products_by_area_daily", "product_click_ranking", "click_dimension_misses",
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
         sql = f.read()
     assert_same_rows(getattr(clicks, name)(spark, data_dir(scale)), sql, data_dir(scale))

@@ -4,7 +4,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidepool.plans import people, staff
 from tidepool.sources import jdbc

@@ -3,7 +3,6 @@
 import datetime
 import os
 
-from pyspark.sql import functions as F
 
 from tidepool.streaming import files, receiver, topics
 from tidepool.streaming.batches import read_interval_word_counts, start_interval_word_counts

@@ -1,4 +1,4 @@
--- Reference result: per (area, product name), the click count of every city (a null name as 'null') and the total.
+-- Expected result: per (area, product name), the click count of every city (a null name as 'null') and the total.
 WITH clicks AS (
   SELECT a.*, c.area, c.city_name, p.product_name
   FROM user_visit_action a

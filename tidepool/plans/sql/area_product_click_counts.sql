@@ -1,4 +1,4 @@
--- Reference result: joined clicks per (area, product name).
+-- Expected result: joined clicks per (area, product name).
 WITH clicks AS (
   SELECT a.*, c.area, c.city_name, p.product_name
   FROM user_visit_action a

@@ -1,4 +1,4 @@
--- Reference result: click count and two-decimal remark of every (area, product name).
+-- Expected result: click count and two-decimal remark of every (area, product name).
 WITH clicks AS (
   SELECT a.*, c.area, c.city_name, p.product_name
   FROM user_visit_action a

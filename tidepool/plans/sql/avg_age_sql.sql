@@ -1,4 +1,4 @@
--- Reference result: the mean of all record ages, null when none has an age.
+-- Expected result: the mean of all record ages, null when none has an age.
 WITH lines AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, value FROM people_json),
 objects AS (
   SELECT * FROM lines

@@ -1,2 +1,2 @@
--- Reference result: every row of the action log, repeats kept.
+-- Expected result: every row of the action log, repeats kept.
 SELECT * FROM user_visit_action

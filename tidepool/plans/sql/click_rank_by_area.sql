@@ -1,4 +1,4 @@
--- Reference result: every (area, product name) ranked within its area by descending clicks, ties sharing a rank.
+-- Expected result: every (area, product name) ranked within its area by descending clicks, ties sharing a rank.
 WITH clicks AS (
   SELECT a.*, c.area, c.city_name, p.product_name
   FROM user_visit_action a

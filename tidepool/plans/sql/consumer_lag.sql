@@ -1,4 +1,4 @@
--- Reference result: per group and partition of the topics it reads, its position, the log end and the records at or after the position.
+-- Expected result: per group and partition of the topics it reads, its position, the log end and the records at or after the position.
 WITH ends AS (SELECT topic, "partition", max("offset") + 1 AS log_end FROM topic_records GROUP BY topic, "partition"),
 pairs AS (SELECT DISTINCT group_id, topic FROM consumer_offsets),
 positions AS (SELECT group_id, topic, "partition", max(until_offset) AS position FROM consumer_offsets GROUP BY ALL),

@@ -1,2 +1,2 @@
--- Reference result: the staff ids with a non-zero remainder on division by 2.
+-- Expected result: the staff ids with a non-zero remainder on division by 2.
 SELECT id FROM staff WHERE id % 2 <> 0

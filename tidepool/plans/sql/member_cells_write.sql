@@ -1,4 +1,4 @@
--- Reference result: member updates written as UTF-8 'address' cells (version = update time in ms) and merged into the store, newest version winning.
+-- Expected result: member updates written as UTF-8 'address' cells (version = update time in ms) and merged into the store, newest version winning.
 WITH updates AS (
   SELECT encode(rowkey) AS row_key, 'address' AS family, 'age' AS qualifier, encode(age) AS value, epoch_us(update_time) // 1000 AS version
   FROM member_updates WHERE age IS NOT NULL

@@ -1,4 +1,4 @@
--- Reference result: the 10 leading categories by clicks, then orders, then payments, ties included.
+-- Expected result: the 10 leading categories by clicks, then orders, then payments, ties included.
 WITH events AS (
   SELECT click_category_id AS category_id, 'click' AS kind FROM user_visit_action WHERE click_category_id > -1
   UNION ALL

@@ -1,4 +1,4 @@
--- Reference result of the sibling report: per area, the product names of rank 1 and 2 by joined clicks, with unrounded city-share remarks.
+-- Expected result of the sibling report: per area, the product names of rank 1 and 2 by joined clicks, with unrounded city-share remarks.
 WITH clicks AS (
   SELECT a.*, c.area, c.city_name, p.product_name
   FROM user_visit_action a

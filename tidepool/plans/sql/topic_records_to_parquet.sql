@@ -1,2 +1,2 @@
--- Reference result: every topic record once, bytes unchanged.
+-- Expected result: every topic record once, bytes unchanged.
 SELECT topic, "partition", "offset", key, value, "timestamp" FROM topic_records

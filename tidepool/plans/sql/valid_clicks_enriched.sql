@@ -1,4 +1,4 @@
--- Reference result: every valid click joined to its city and product rows.
+-- Expected result: every valid click joined to its city and product rows.
 WITH clicks AS (
   SELECT a.*, c.area, c.city_name, p.product_name
   FROM user_visit_action a
