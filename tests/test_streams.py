@@ -124,3 +124,18 @@ def test_kafka_starting_offsets_json():
 
     got = json.loads(topics.kafka_starting_offsets("word_lines", {0: 12}, partitions=[0, 1, 2]))
     assert got == {"word_lines": {"0": 12, "1": -2, "2": -2}}
+
+
+def test_line_log_restart_reads_only_new_lines(spark, workdir):
+    log, out, ckpt = (os.path.join(workdir, n) for n in ("log", "out", "ckpt"))
+    first = [(0, T0, "a b"), (1, T0, "==end=="), (2, T0, "a")]
+    spark.createDataFrame(first, "seq long, arrival timestamp, value string").write.parquet(os.path.join(log, "part1"))
+    finish(start_interval_word_counts(receiver.read_line_log(spark, log, splits=3), out, ckpt, ONCE))
+    later = T0 + datetime.timedelta(seconds=4)
+    more = [(3, later, "b c"), (4, later, "a")]
+    spark.createDataFrame(more, "seq long, arrival timestamp, value string").write.parquet(os.path.join(log, "part2"))
+    finish(start_interval_word_counts(receiver.read_line_log(spark, log, splits=3), out, ckpt, ONCE))
+    base = T0.replace(tzinfo=None)
+    nxt = base + datetime.timedelta(seconds=3)
+    assert counts(read_interval_word_counts(spark, out)) == {
+        (base, "a"): 2, (base, "b"): 1, (nxt, "a"): 1, (nxt, "b"): 1, (nxt, "c"): 1}
