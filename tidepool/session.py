@@ -63,8 +63,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
     Python UDFs, pandas functions and Python data sources import the package
-    on executors; the package is zipped into the shared folder once per
-    application and added to the job's Python files.
+    on executors.  The package is zipped once per application into a folder
+    on the driver and added with ``addPyFile``, which serves the archive to
+    every executor.
     """
     import shutil
 
@@ -72,9 +73,7 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_path(spark, "python-package")
-    os.makedirs(target)
-    archive = shutil.make_archive(os.path.join(target, "tidepool"), "zip",
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="tidepool-package-"), "tidepool"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
