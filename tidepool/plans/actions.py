@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import actions as ops
 from tidepool.operators import partitions
-from tidepool.operators.ranking import top_k_by_histogram
+from tidepool.operators.ranking import top_k_by_histogram, top_k_within
 from tidepool.operators.words import word_count
 from tidepool.session import new_work_path
 from tidepool.sources.tables import read_table
@@ -75,3 +75,24 @@ def top_categories_by_actions(spark: SparkSession, tables_dir: str, k: int = 10)
     keyed = counts.withColumn("_key", F.struct("click_count", "order_count", "pay_count"))
     return top_k_by_histogram(keyed, "_key", k).select(
         "category_id", "click_count", "order_count", "pay_count", "rank")
+
+
+def top_sessions_by_category(spark: SparkSession, tables_dir: str, categories: int = 10,
+                             sessions: int = 10) -> DataFrame:
+    """For each of the leading ``categories`` categories, its ``sessions`` most clicking sessions.
+
+    Categories are ranked as in :func:`top_categories_by_actions`.  Within a
+    category, sessions rank by their clicks on it (rows with that
+    click_category_id), ties included.  Clicks are counted per (category,
+    session) inside each task before the shuffle, only the leading
+    categories are kept (a semi-join), and each category's top sessions are
+    selected with a per-category window limit.
+    """
+    actions = read_table(spark, tables_dir, ACTIONS)
+    leaders = top_categories_by_actions(spark, tables_dir, categories).select("category_id")
+    clicks = (actions.where(F.col("click_category_id") > F.lit(-1))
+              .groupBy(F.col("click_category_id").alias("category_id"), "session_id")
+              .agg(F.count(F.lit(1)).alias("click_count")))
+    kept = clicks.join(leaders, "category_id", "left_semi")
+    return top_k_within(kept, ["category_id"], "click_count", sessions).select(
+        "category_id", "session_id", "click_count", "rank")
