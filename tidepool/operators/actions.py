@@ -32,9 +32,21 @@ def session_page_lists(actions: DataFrame) -> DataFrame:
                           F.size("visits").cast("bigint").alias("action_count"))
 
 
+# A list entry that is a plain integer id (at most 18 digits, so it fits a bigint).
+_INTEGER_TEXT = r"^-?[0-9]{1,18}$"
+_EVENTS_TYPE = "array<struct<category_id:bigint,kind:string>>"
+
+
 def _id_list(text_col: str, kind: str) -> Column:
-    ids = F.split(F.coalesce(F.col(text_col), F.lit("")), ",", -1)
-    return F.transform(ids, lambda x: F.struct(x.try_cast("bigint").alias("category_id"), F.lit(kind).alias("kind")))
+    """(category_id, kind) events of a comma-joined id list; a null list gives none.
+
+    Entries are cast only when they are plain integers (others give null),
+    which keeps the cast on its fast path instead of failing per entry.
+    """
+    ids = F.split(F.col(text_col), ",", -1)
+    events = F.transform(ids, lambda x: F.struct(
+        F.when(x.rlike(_INTEGER_TEXT), x.cast("bigint")).alias("category_id"), F.lit(kind).alias("kind")))
+    return F.when(F.col(text_col).isNull(), F.array().cast(_EVENTS_TYPE)).otherwise(events)
 
 
 def category_action_counts(actions: DataFrame) -> DataFrame:
@@ -46,7 +58,7 @@ def category_action_counts(actions: DataFrame) -> DataFrame:
     click = F.when(F.col("click_category_id") > F.lit(-1),
                    F.array(F.struct(F.col("click_category_id").alias("category_id"), F.lit("click").alias("kind"))))
     events = actions.select(F.explode(F.concat(
-        F.coalesce(click, F.array().cast("array<struct<category_id:bigint,kind:string>>")),
+        F.coalesce(click, F.array().cast(_EVENTS_TYPE)),
         _id_list("order_category_ids", "order"), _id_list("pay_category_ids", "pay"))).alias("e"))
     return (events.where(F.col("e.category_id").isNotNull())
             .groupBy(F.col("e.category_id").alias("category_id"))
