@@ -1,0 +1 @@
+"""Complete jobs over a folder of tables or a catalog database; expected-result SQL lives in ``sql/``."""
