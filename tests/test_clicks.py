@@ -10,7 +10,7 @@ from tidepool.operators.ranking import top_k_within
 from tidepool.plans import clicks
 from tidepool.sources.catalog import register_parquet_tables
 
-SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "tidepool", "plans", "sql")
+SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "tidepool", "plans")
 
 # (product id, city id) x clicks of the golden action log.
 GOLDEN_CLICKS = [((1, 1), 3), ((6, 1), 2), ((1, 2), 3), ((1, 3), 1), ((1, 4), 1), ((2, 1), 2), ((2, 2), 2),

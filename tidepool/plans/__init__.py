@@ -1 +1 @@
-"""Complete jobs over a folder of tables or a catalog database; expected-result SQL lives in ``sql/``."""
+"""Complete jobs over a folder of tables or a catalog database, each with its expected-result ``.sql`` beside it."""
