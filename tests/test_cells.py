@@ -6,6 +6,7 @@ from tidepool.operators import cells
 
 
 def test_partial_update_keeps_other_cells(spark):
+    # Made-up member rows.
     v1 = spark.createDataFrame([("k", "1", "a")], "rowkey string, age string, city string")
     v2 = spark.createDataFrame([("k", "2", None)], "rowkey string, age string, city string")
     store = cells.rows_to_cells(v1, "rowkey", "address", ["age", "city"], F.lit(1))

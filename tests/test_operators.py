@@ -27,6 +27,7 @@ def test_word_count_keeps_case_and_forms(spark):
 
 
 def test_comma_line_renders_nulls(spark):
+    # Made-up records.
     df = spark.createDataFrame([(1, None, "m"), (None, "a,b", None)], "id long, name string, sex string")
     got = [r.l for r in df.select(comma_line(F.col("id"), F.col("name"), F.col("sex")).alias("l")).collect()]
     assert got == ["1,null,m", "null,a,b,null"]

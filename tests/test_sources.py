@@ -29,6 +29,7 @@ def test_text_round_trip_keeps_carriage_returns_and_fails_on_existing(spark, wor
 
 def test_json_lines_typing_rules(spark, workdir):
     os.makedirs(os.path.join(workdir, "people", "nested"))
+    # Made-up people lines, some deliberately malformed.
     content = "\n".join([
         '{"username":"lisi","age":20}', '{"age":"35","username":"quoted"}', '{"username":"frac","age":34.5,"city":"x"}',
         "", '{"username":"missing"}', '{"username":"nul","age":null}', '{"username":"trunc","age":3',
@@ -73,6 +74,7 @@ def test_range_predicates_cover_the_range_exactly(lo, hi, n):
 
 
 def test_jdbc_range_read_append_overwrite_and_scan(spark):
+    # Made-up staff rows.
     rows = spark.createDataFrame([(1, "zhang", "m"), (2, None, "f"), (3, "li, jr", None), (4, "wang", "m"), (2, None, "f")],
                                  "id long, name string, sex string")
     url = derby_url()
