@@ -92,3 +92,13 @@ def test_jdbc_range_read_append_overwrite_and_scan(spark):
     assert first == second == sorted(rows.collect())
     with pytest.raises(ValueError):
         staff.conform(rows.drop("sex"), staff.STAFF_TYPE)
+
+
+def test_means_of_files_without_records_are_null(spark, workdir):
+    folder = os.path.join(workdir, "empty_people")
+    os.makedirs(folder)
+    # Made-up lines that hold no JSON object.
+    with open(os.path.join(folder, "part-0.json"), "w") as f:
+        f.write("\n[1]\n{\"username\": \"x\", \"age\": \"40\"\n")
+    assert [r.avg_age for r in people.avg_age_sql(spark, folder).collect()] == [None]
+    assert [r.avg_age for r in people.avg_age_typed(spark, folder).collect()] == [None]

@@ -74,12 +74,21 @@ def _merge_group(agg: MergeableAggregate, keys: Sequence[str], result_name: str)
     return merge
 
 
-def partial_buffers(df: DataFrame, agg: MergeableAggregate, keys: Sequence[str] = ()) -> DataFrame:
-    """One buffer per key and input partition, folded inside each task."""
+def partial_buffers(df: DataFrame, agg: MergeableAggregate, keys: Sequence[str] = (),
+                    with_initial: bool = False) -> DataFrame:
+    """One buffer per key and input partition, folded inside each task.
+
+    ``with_initial`` (no keys only) adds one ``initialize()`` buffer, so a
+    global merge sees at least one row and an empty input still finishes.
+    """
     ship_package(df.sparkSession)
     key_fields = [df.schema[k] for k in keys]
     schema = StructType(key_fields + list(agg.buffer_schema.fields))
-    return df.mapInPandas(_partials(agg, keys), schema)
+    partials = df.mapInPandas(_partials(agg, keys), schema)
+    if with_initial and not keys:
+        initial = df.sparkSession.createDataFrame([tuple(agg.initialize())], agg.buffer_schema)
+        partials = partials.unionByName(initial)
+    return partials
 
 
 def aggregate(df: DataFrame, agg: MergeableAggregate, keys: Sequence[str] = (),
@@ -91,12 +100,11 @@ def aggregate(df: DataFrame, agg: MergeableAggregate, keys: Sequence[str] = (),
     output row; with no keys, an empty input gives one row of
     ``finish(initialize())``.
     """
-    partials = partial_buffers(df, agg, keys)
+    partials = partial_buffers(df, agg, keys, with_initial=True)
     schema = StructType([df.schema[k] for k in keys]).add(result_name, agg.result_type)
     if keys:
         return partials.groupBy(*keys).applyInPandas(_merge_group(agg, keys, result_name), schema)
-    seed = df.sparkSession.createDataFrame([tuple(agg.initialize())], agg.buffer_schema)
-    everything = partials.unionByName(seed).withColumn("_all", F.lit(0))
+    everything = partials.withColumn("_all", F.lit(0))
     return everything.groupBy("_all").applyInPandas(_merge_group(agg, [], result_name), schema)
 
 

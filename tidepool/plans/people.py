@@ -56,7 +56,7 @@ def avg_age_sql(spark: SparkSession, path: str, function_name: str = "avg_age")
     """
     agg = mean_aggregate()
     register_merge_function(spark, function_name, agg)
-    buffers = partial_buffers(read_people(spark, path).select("age"), agg)
+    buffers = partial_buffers(read_people(spark, path).select("age"), agg, with_initial=True)
     name = f"age_buffers_{uuid.uuid4().hex[:10]}"
     buffers.createOrReplaceTempView(name)
     return spark.sql(f"SELECT {function_name}(named_struct('total', total, 'n', n)) AS avg_age FROM `{name}`")
