@@ -11,7 +11,7 @@ from tidepool.functions.shares import percent_sql, register_remark_functions, sh
 def java_double_text(d):
     """Shortest round-trip text in Java's layout: plain from 0.001 up, d.dE-n below."""
     r = repr(d)
-    if 1e-3 <= abs(d) < 1e7:
+    if d == 0 or 1e-3 <= abs(d) < 1e7:
         s = format(Decimal(r), "f")
         return s if "." in s else s + ".0"
     _, digits, exp = Decimal(r).normalize().as_tuple()
