@@ -69,8 +69,8 @@ def _emit(df: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)
     else:
-        ordered = df.orderBy(*[c for c in ("rank", "position") if c in df.columns]) if {"rank", "position"} & set(df.columns) else df
-        ordered.show(args.show, truncate=False)
+        order = [c for c in ("rank", "position") if c in df.columns]
+        (df.orderBy(*order) if order else df).show(args.show, truncate=False)
 
 
 def main(argv: list[str] | None = None) -> None:
