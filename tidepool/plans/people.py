@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -25,15 +25,16 @@ from tidepool.sources.tables import read_table
 PERSON_TYPE = StructType([StructField("username", StringType()), StructField("age", DoubleType())])
 
 
+def _person_fields(parsed: Column) -> list[Column]:
+    return [json_string_field(parsed, "username").alias("username"),
+            json_number_field(parsed, "age").alias("age"),
+            json_string_field(parsed, "city").alias("city")]
+
+
 def people_records(lines: DataFrame, line_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed records (username, age, city) of the JSON-object lines, with the ``keep`` columns."""
     parsed = lines.select(*keep, parse_json_line(F.col(line_col)).alias("_json"))
-    return parsed.where(is_json_object(F.col("_json"))).select(
-        *keep,
-        json_string_field(F.col("_json"), "username").alias("username"),
-        json_number_field(F.col("_json"), "age").alias("age"),
-        json_string_field(F.col("_json"), "city").alias("city"),
-    )
+    return parsed.where(is_json_object(F.col("_json"))).select(*keep, *_person_fields(F.col("_json")))
 
 
 def read_people(spark: SparkSession, path: str) -> DataFrame:
@@ -95,8 +96,4 @@ def parse_people_json(spark: SparkSession, tables_dir: str, quarantine: str | No
     rejected.select("file_name", "line_no", "value").write.mode("errorifexists").parquet(
         quarantine or new_work_path(spark, "people_quarantine"))
     return parsed.where(is_json_object(F.col("_json"))).select(
-        "file_name", "line_no",
-        json_string_field(F.col("_json"), "username").alias("username"),
-        json_number_field(F.col("_json"), "age").alias("age"),
-        json_string_field(F.col("_json"), "city").alias("city"),
-    )
+        "file_name", "line_no", *_person_fields(F.col("_json")))
