@@ -102,3 +102,14 @@ def test_means_of_files_without_records_are_null(spark, workdir):
         f.write("\n[1]\n{\"username\": \"x\", \"age\": \"40\"\n")
     assert [r.avg_age for r in people.avg_age_sql(spark, folder).collect()] == [None]
     assert [r.avg_age for r in people.avg_age_typed(spark, folder).collect()] == [None]
+
+
+def test_schema_inference_reads_with_the_inferred_schema(spark, workdir):
+    folder = os.path.join(workdir, "json")
+    os.makedirs(folder)
+    # Made-up people lines.
+    with open(os.path.join(folder, "p.json"), "w") as f:
+        f.write('{"username":"a","age":1}\n\n{"age":2.5,"city":"c"}\n')
+    df = people.infer_people_schema(spark, folder)
+    assert sorted(df.columns) == ["age", "city", "username"]
+    assert sorted((r.username or "", r.age) for r in df.collect()) == [("", 2.5), ("a", 1.0)]

@@ -78,9 +78,13 @@ def json_to_parquet_append(spark: SparkSession, path: str, target: str | None =
     return spark.read.parquet(out)
 
 
-def infer_people_schema(spark: SparkSession, path: str) -> DataFrame:
-    """Infer a schema from the JSON-lines files, then read them with it (one extra pass)."""
-    schema = read_json_lines(spark, path).schema
+def infer_people_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+    """Infer a schema from the JSON-lines files, then read them with it.
+
+    Inference is one extra pass over the files; a ``sampling_ratio`` below 1
+    infers from that fraction of the lines instead.
+    """
+    schema = read_json_lines(spark, path, sampling_ratio=sampling_ratio).schema
     return read_json_lines(spark, path, schema)
 
 

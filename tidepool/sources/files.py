@@ -34,9 +34,14 @@ def write_text_lines(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.text(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Records of JSON-lines files; the schema is inferred unless given (which skips a pass)."""
-    reader = spark.read.option("lineSep", LINE_SEPARATOR).option("recursiveFileLookup", "true")
+def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | None = None,
+                    sampling_ratio: float = 1.0) -> DataFrame:
+    """Records of JSON-lines files; the schema is inferred unless given (which skips a pass).
+
+    ``sampling_ratio`` is the fraction of lines inference looks at.
+    """
+    reader = (spark.read.option("lineSep", LINE_SEPARATOR).option("recursiveFileLookup", "true")
+              .option("samplingRatio", str(float(sampling_ratio))))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
