@@ -4,6 +4,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidepool.plans import people, staff
 from tidepool.sources import jdbc
@@ -113,3 +114,16 @@ def test_schema_inference_reads_with_the_inferred_schema(spark, workdir):
     df = people.infer_people_schema(spark, folder)
     assert sorted(df.columns) == ["age", "city", "username"]
     assert sorted((r.username or "", r.age) for r in df.collect()) == [("", 2.5), ("a", 1.0)]
+
+
+@pytest.mark.parametrize("line, is_record", [
+    ('{"a":1}', True), ('  {"a":1} \t', True), ('{"a":1}�(', False), ('{"a":1} x', False),
+    ('{"a":1}{"b":2}', False), ('{"a":1},{"b":2}', False), ('[{"a":1}]', False), ('{"a":1', False),
+    ('"text"', False), ("", False), ('{"a":{"b":[1,2]}}', True),
+])
+def test_only_whole_lines_that_are_one_object_are_records(spark, line, is_record):
+    from tidepool.functions.json_records import is_json_object, parse_json_line
+
+    # Made-up lines, some deliberately corrupted.
+    df = spark.createDataFrame([(line,)], "v string")
+    assert df.select(is_json_object(parse_json_line(F.col("v"))).alias("ok")).first().ok is is_record

@@ -1,8 +1,8 @@
 """Typed fields from JSON-lines text, with JSON types checked exactly.
 
 Each line is parsed into a VARIANT (JVM-side).  A line is a record only when
-it is one JSON object; a field is taken only when its JSON type matches, so
-``"age": "35"`` (a string) gives no age while ``34`` and ``34.5`` do.
+the whole line is one JSON object; a field is taken only when its JSON type
+matches, so ``"age": "35"`` (a string) gives no age while ``34`` and ``34.5`` do.
 """
 
 from __future__ import annotations
@@ -14,13 +14,28 @@ from pyspark.sql import functions as F
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
+# Only JSON whitespace may follow the object's closing brace.
+_ENDS_WITH_OBJECT = r"\}[ \t\r\n]*$"
+
+
 def parse_json_line(line: Column) -> Column:
-    """The line as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(line)
+    """The line as a VARIANT object, or null unless the whole line is one JSON object.
+
+    The parser stops after the first complete value and ignores what
+    follows, so the line is parsed as the one element of ``[line]``: garbage
+    between values then fails to parse, a second value makes a second
+    element, and only whitespace may follow the closing brace.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    single = F.variant_get(wrapped, "$[1]", "variant").isNull()
+    element = F.variant_get(wrapped, "$[0]", "variant")
+    is_object = F.coalesce(F.schema_of_variant(element).startswith("OBJECT"), F.lit(False))
+    return F.when(line.rlike(_ENDS_WITH_OBJECT) & single & is_object, element)
 
 
 def is_json_object(parsed: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    """True where :func:`parse_json_line` found an object."""
+    return parsed.isNotNull()
 
 
 def _field(parsed: Column, name: str) -> Column:
