@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +46,9 @@ def read_file_lines_stream(spark: SparkSession, folder: str, since: Column | str
 
 
 def relative_path(file_path: Column, folder: str) -> Column:
-    """The part of a file URI or path below ``folder``."""
+    """The part of a file URI or path below ``folder``; a relative local folder is made absolute."""
+    if ":" not in folder.split("/", 1)[0]:
+        folder = os.path.abspath(folder)
     base = folder.rstrip("/") + "/"
     return F.substring(file_path, F.instr(file_path, F.lit(base)) + F.lit(len(base)), 1 << 30)
 
