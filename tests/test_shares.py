@@ -42,3 +42,12 @@ def test_registered_remark_functions(spark):
     """).first()
     assert row.fixed == "华 40.00%,Z 20.00%，其他 40.00%"
     assert row.raw == "x5.0E-4%"
+
+
+def test_remark_label_and_named_count_are_arguments(spark):
+    from tidepool.functions.shares import share_remark
+
+    df = spark.sql("SELECT array(named_struct('label', 'a', 'n', 2L), named_struct('label', 'b', 'n', 1L), "
+                   "named_struct('label', 'c', 'n', 1L)) AS cities, 4L AS total")
+    row = df.select(share_remark("cities", "total", "fixed", named=1, other_label="rest").alias("r")).first()
+    assert row.r == "a 50.00%，rest 50.00%"

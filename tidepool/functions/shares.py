@@ -22,14 +22,14 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Texts of the two remark styles: the label of the summed rest, the separator
-# between named cities, and what precedes the rest (note the full-width
-# comma of the fixed style).
+# Texts of the two remark styles: the label of the summed rest ("other"), the
+# separator between named cities, and the separator before the rest (a
+# full-width comma in the fixed style); a space follows the rest's label.
 OTHER_LABEL = "其他"
 FIXED_ITEM_SEPARATOR = ","
-FIXED_REST_PREFIX = "，其他 "
+FIXED_REST_SEPARATOR = "，"
 RAW_ITEM_SEPARATOR = ", "
-RAW_REST_PREFIX = ", 其他 "
+RAW_REST_SEPARATOR = ", "
 # The label a click without a city name is counted under.
 NULL_CITY_LABEL = "null"
 
@@ -95,18 +95,19 @@ def ordered_cities_sql(city_counts: str) -> str:
     )
 
 
-def remark_sql(city_counts: str, total: str, style: str = "fixed", named: int = 2) -> str:
+def remark_sql(city_counts: str, total: str, style: str = "fixed", named: int = 2,
+               other_label: str = OTHER_LABEL) -> str:
     """SQL text of a remark over ``ARRAY<STRUCT<label, n>>`` city counts.
 
     The first ``named`` cities appear by name; from ``named + 1`` cities on,
-    the summed rest follows under the label 其他.
+    the summed rest follows under ``other_label``.
     """
     if style == "fixed":
         item = f"concat(c.label, ' ', {_percent_text_sql('c.n', total, style)}, '%')"
-        separator, rest_prefix = FIXED_ITEM_SEPARATOR, FIXED_REST_PREFIX
+        separator, rest_prefix = FIXED_ITEM_SEPARATOR, f"{FIXED_REST_SEPARATOR}{other_label} "
     elif style == "raw":
         item = f"concat(c.label, {_percent_text_sql('c.n', total, style)}, '%')"
-        separator, rest_prefix = RAW_ITEM_SEPARATOR, RAW_REST_PREFIX
+        separator, rest_prefix = RAW_ITEM_SEPARATOR, f"{RAW_REST_SEPARATOR}{other_label} "
     else:
         raise ValueError(f"unknown remark style {style!r}")
     ordered = ordered_cities_sql(city_counts)
@@ -137,9 +138,10 @@ def city_label(city_name: Column) -> Column:
     return F.coalesce(city_name, F.lit(NULL_CITY_LABEL))
 
 
-def share_remark(city_counts: str, total: str, style: str = "fixed", named: int = 2) -> Column:
+def share_remark(city_counts: str, total: str, style: str = "fixed", named: int = 2,
+                 other_label: str = OTHER_LABEL) -> Column:
     """Remark column over the named city-counts and total columns."""
-    return F.expr(remark_sql(f"`{city_counts}`", f"`{total}`", style, named))
+    return F.expr(remark_sql(f"`{city_counts}`", f"`{total}`", style, named, other_label))
 
 
 def two_decimal_text(value: str) -> Column:
