@@ -139,3 +139,32 @@ def test_line_log_restart_reads_only_new_lines(spark, workdir):
     nxt = base + datetime.timedelta(seconds=3)
     assert counts(read_interval_word_counts(spark, out)) == {
         (base, "a"): 2, (base, "b"): 1, (nxt, "a"): 1, (nxt, "b"): 1, (nxt, "c"): 1}
+
+
+def test_failure_between_output_and_commit_repeats_and_skips_nothing(spark, workdir, monkeypatch):
+    src, log, out, ckpt = (os.path.join(workdir, n) for n in ("records", "log", "out", "ckpt"))
+    for part in range(3):
+        rows = [("word_lines", 0, o, f"w{o}", o) for o in (2 * part, 2 * part + 1)]
+        records(spark, rows).coalesce(1).write.parquet(os.path.join(src, f"part{part}"))
+    spark.createDataFrame([], "group_id string, topic string, partition int, until_offset long, commit_time timestamp"
+                          ).write.parquet(log)
+    real_append = topics.append_commits
+    calls = []
+
+    def failing_append(commits, commit_log):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("commit store unavailable")
+        real_append(commits, commit_log)
+
+    monkeypatch.setattr(topics, "append_commits", failing_append)
+    stream = read_topic_stream(spark, ["word_lines"], path=os.path.join(src, "*"), max_files_per_trigger=1)
+    query = topics.start_resume_commit(spark, stream, log, out, ckpt, "g", "word_lines", ONCE)
+    with pytest.raises(Exception, match="commit store unavailable"):
+        query.awaitTermination(300)
+    monkeypatch.setattr(topics, "append_commits", real_append)
+    stream = read_topic_stream(spark, ["word_lines"], path=os.path.join(src, "*"), max_files_per_trigger=1)
+    finish(topics.start_resume_commit(spark, stream, log, out, ckpt, "g", "word_lines", ONCE))
+    offsets = sorted(r.offset for r in spark.read.parquet(out).collect())
+    assert offsets == list(range(6))
+    assert topics.stored_positions(spark.read.parquet(log), "g", "word_lines") == {0: 6}
