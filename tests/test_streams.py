@@ -3,6 +3,8 @@
 import datetime
 import os
 
+import pytest
+
 
 from tidepool.streaming import files, receiver, topics
 from tidepool.streaming.batches import read_interval_word_counts, start_interval_word_counts
