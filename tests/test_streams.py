@@ -5,7 +5,6 @@ import os
 
 import pytest
 
-
 from tidepool.streaming import files, receiver, topics
 from tidepool.streaming.batches import read_interval_word_counts, start_interval_word_counts
 from tidepool.streaming.sources import TOPIC_RECORD_SCHEMA, read_topic_stream
