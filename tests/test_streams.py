@@ -169,3 +169,29 @@ def test_failure_between_output_and_commit_repeats_and_skips_nothing(spark, work
     offsets = sorted(r.offset for r in spark.read.parquet(out).collect())
     assert offsets == list(range(6))
     assert topics.stored_positions(spark.read.parquet(log), "g", "word_lines") == {0: 6}
+
+
+def test_replayed_batch_replaces_its_output(spark, workdir, monkeypatch):
+    from tidepool.streaming import batches
+
+    src, out, ckpt = (os.path.join(workdir, n) for n in ("in", "out", "ckpt"))
+    put_file(src, "a.txt", ["x y x"], T0)
+    put_file(src, "b.txt", ["y"], T0 + datetime.timedelta(seconds=3))
+    real_write = batches.write_batch
+    calls = []
+
+    def write_then_fail(result, output, batch_id):
+        real_write(result, output, batch_id)
+        calls.append(batch_id)
+        if len(calls) == 2:
+            raise RuntimeError("lost the executor after writing")
+
+    monkeypatch.setattr(batches, "write_batch", write_then_fail)
+    query = files.start_file_stream_word_count(spark, src, out, ckpt, trigger=ONCE, max_files_per_trigger=1)
+    with pytest.raises(Exception, match="lost the executor"):
+        query.awaitTermination(300)
+    monkeypatch.setattr(batches, "write_batch", real_write)
+    finish(files.start_file_stream_word_count(spark, src, out, ckpt, trigger=ONCE, max_files_per_trigger=1))
+    base = T0.replace(tzinfo=None)
+    later = base + datetime.timedelta(seconds=3)
+    assert counts(files.word_counts(spark, out)) == {(base, "x"): 2, (base, "y"): 1, (later, "y"): 1}
