@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.shares import (RAW_REMARK_FUNCTION, REMARK_FUNCTION, NULL_CITY_LABEL,
-                                       register_remark_functions)
+from tidepool.functions.shares import (NULL_CITY_LABEL, RAW_REMARK_FUNCTION, REMARK_FUNCTION,
+                                       register_remark_functions, share_remark)
 from tidepool.operators import clicks as ops
 from tidepool.operators.ranking import rank_by_histogram, top_k_within
 from tidepool.session import new_work_path
@@ -36,9 +36,9 @@ def _quote(name: str) -> str:
 
 
 # The report as SQL.  click_pairs is the partial count per (product, city);
-# city_clicks joins it to the dimensions; groups computes each group's total
-# and remark by calling the registered remark function on the group's city
-# counts; the window keeps ranks up to the bound, ties included.
+# city_clicks joins it to the dimensions; groups holds each group's total and
+# city counts; the window keeps ranks up to the bound, ties included, and only
+# the kept groups call the registered remark function on their city counts.
 TOP_PRODUCTS_SQL = """
 WITH click_pairs AS (
   SELECT click_product_id, city_id, count(*) AS n
@@ -55,16 +55,16 @@ city_clicks AS (
 ),
 groups AS (
   SELECT area, product_name, sum(n) AS click_count,
-         {remark}(collect_list(named_struct('label', city, 'n', n)), sum(n)) AS remark
+         collect_list(named_struct('label', city, 'n', n)) AS city_counts
   FROM city_clicks
   GROUP BY area, product_name
 ),
 ranked AS (
-  SELECT area, product_name, click_count, remark,
+  SELECT area, product_name, click_count, city_counts,
          rank() OVER (PARTITION BY area ORDER BY click_count DESC) AS rank
   FROM groups
 )
-SELECT area, product_name, click_count, remark, rank
+SELECT area, product_name, click_count, {remark}(city_counts, click_count) AS remark, rank
 FROM ranked
 WHERE rank {bound}
 """
@@ -147,9 +147,11 @@ def click_rank_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_three_products_by_area_daily(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The top-three report computed within each filed day (``action_date``)."""
-    remarks = ops.area_product_remarks(*_tables(spark, tables_dir), style="fixed", keys=["action_date"])
-    return top_k_within(remarks, ["action_date", "area"], "click_count", k).select(
-        "action_date", "area", "product_name", "click_count", "remark", "rank")
+    keys = ["action_date"]
+    state = ops.area_product_city_state(ops.city_click_counts(*_tables(spark, tables_dir), keys=keys), keys)
+    top = top_k_within(state, ["action_date", "area"], "click_count", k)
+    return top.select("action_date", "area", "product_name", "click_count",
+                      share_remark("cities", "click_count", "fixed").alias("remark"), "rank")
 
 
 def product_click_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
