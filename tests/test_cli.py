@@ -1,6 +1,7 @@
 """The command line runs a job over a tables folder and writes its result."""
 
 import os
+from collections import Counter
 
 from tests.oracle import data_dir
 from tidepool.__main__ import TABLE_JOBS, main
@@ -28,6 +29,6 @@ def test_report_over_catalog_tables(spark, workdir):
     main(["report", "--database", "cli_clicks", "--k", "3", "--style", "raw", "--strict", "--output", out])
     from tidepool.plans.clicks import top_two_products_by_area_raw
 
-    written = sorted(spark.read.parquet(out).collect())
-    assert written == sorted(top_two_products_by_area_raw(spark, "cli_clicks").collect())
+    written = spark.read.parquet(out).collect()
+    assert Counter(map(tuple, written)) == Counter(map(tuple, top_two_products_by_area_raw(spark, "cli_clicks").collect()))
     assert written and all(r["rank"] < 3 for r in written)
