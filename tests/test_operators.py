@@ -137,3 +137,20 @@ def test_category_action_counts(spark):
     df = spark.createDataFrame(rows, "click_category_id long, order_category_ids string, pay_category_ids string")
     got = {r.category_id: (r.click_count, r.order_count, r.pay_count) for r in actions.category_action_counts(df).collect()}
     assert got == {3: (1, 1, 0), 4: (0, 1, 2), 0: (1, 0, 0)}
+
+
+def test_space_tokens_match_the_rule_on_random_lines(spark):
+    import random
+
+    def rule(line):
+        if line == "":
+            return [""]
+        trimmed = line.rstrip(" ")
+        return [] if trimmed == "" else trimmed.split(" ")
+
+    rng = random.Random(5)
+    alphabet = [" ", " ", " ", "a", "B", "\t", "\r", "é", "é", "词", "=="]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(2000)]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, v string")
+    got = {r.i: r.t for r in df.select("i", space_tokens(F.col("v")).alias("t")).collect()}
+    assert all(got[i] == rule(line) for i, line in enumerate(lines))
