@@ -51,3 +51,36 @@ def test_remark_label_and_named_count_are_arguments(spark):
                    "named_struct('label', 'c', 'n', 1L)) AS cities, 4L AS total")
     row = df.select(share_remark("cities", "total", "fixed", named=1, other_label="rest").alias("r")).first()
     assert row.r == "a 50.00%，rest 50.00%"
+
+
+def test_remarks_match_the_rule_on_random_groups(spark):
+    from tidepool.functions.shares import share_remark
+
+    def pct_fixed(n, t):
+        return str(Decimal(n / t * 100).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+    def rule(cities, style):
+        total = sum(n for _, n in cities)
+        ordered = sorted(cities, key=lambda c: (-c[1], c[0]))
+        if style == "fixed":
+            text = ",".join(f"{label} {pct_fixed(n, total)}%" for label, n in ordered[:2])
+            rest = "，其他 {}%".format(pct_fixed(total - sum(n for _, n in ordered[:2]), total))
+        else:
+            text = ", ".join(f"{label}{java_double_text(n / total * 100)}%" for label, n in ordered[:2])
+            rest = ", 其他 {}%".format(java_double_text((total - sum(n for _, n in ordered[:2])) / total * 100))
+        return text + rest if len(ordered) > 2 else text
+
+    rng = random.Random(3)
+    labels = ["A", "B", "a", "null", "北京", "北", "Zed", "é"]
+    groups = []
+    for _ in range(1500):
+        chosen = rng.sample(labels, rng.randint(1, 6))
+        groups.append([(label, rng.choice([1, 1, 2, 3, 7, 40, 999])) for label in chosen])
+    df = spark.createDataFrame([(i, [{"label": l, "n": n} for l, n in g]) for i, g in enumerate(groups)],
+                               "i int, cities array<struct<label:string,n:bigint>>")
+    df = df.selectExpr("i", "cities", "aggregate(cities, 0L, (a, c) -> a + c.n) AS total")
+    rows = df.select("i", share_remark("cities", "total", "fixed").alias("f"),
+                     share_remark("cities", "total", "raw").alias("r")).collect()
+    for row in rows:
+        assert row.f == rule(groups[row.i], "fixed"), groups[row.i]
+        assert row.r == rule(groups[row.i], "raw"), groups[row.i]
