@@ -127,3 +127,56 @@ def test_only_whole_lines_that_are_one_object_are_records(spark, line, is_record
     # Made-up lines, some deliberately corrupted.
     df = spark.createDataFrame([(line,)], "v string")
     assert df.select(is_json_object(parse_json_line(F.col("v"))).alias("ok")).first().ok is is_record
+
+
+def test_json_records_match_a_strict_parser_on_random_lines(spark):
+    import json
+    import random
+
+    from tidepool.plans.people import people_records
+
+    def reject_constant(text):
+        raise ValueError(text)
+
+    def expected(line):
+        try:
+            value = json.loads(line, parse_constant=reject_constant)
+        except ValueError:
+            return None
+        if not isinstance(value, dict):
+            return None
+        age = value.get("age")
+        age = float(age) if isinstance(age, (int, float)) and not isinstance(age, bool) else None
+        name = value.get("username") if isinstance(value.get("username"), str) else None
+        city = value.get("city") if isinstance(value.get("city"), str) else None
+        return (name, age, city)
+
+    rng = random.Random(9)
+    # Made-up people lines, many deliberately corrupted.
+    lines = []
+    for _ in range(1500):
+        fields = {"username": rng.choice(["li", "王五", 'q"uote', 7, None]),
+                  "age": rng.choice([30, -3, 34.5, "35", None, 2 ** 40, True])}
+        if rng.random() < 0.3:
+            fields["city"] = rng.choice(["x", 3])
+        items = list(fields.items())
+        rng.shuffle(items)
+        line = json.dumps(dict(items), ensure_ascii=False)
+        kind = rng.randint(0, 7)
+        if kind == 1:
+            line = line[:rng.randint(0, len(line) - 1)]
+        elif kind == 2:
+            line = line + rng.choice(["x", "�(", " }", ",{}", "{}", "]"])
+        elif kind == 3:
+            line = rng.choice(["[", "x", "\"", "1"]) + line
+        elif kind == 4:
+            line = "[" + line + "]"
+        elif kind == 5:
+            line = rng.choice(["", "   ", "\t", "null", "\"s\"", "42"])
+        elif kind == 6:
+            line = "  " + line + " \t"
+        lines.append(line)
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, value string")
+    got = {r.i: (r.username, r.age, r.city) for r in people_records(df, keep=("i",)).collect()}
+    for i, line in enumerate(lines):
+        assert got.get(i) == expected(line), line
