@@ -154,3 +154,20 @@ def test_space_tokens_match_the_rule_on_random_lines(spark):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, v string")
     got = {r.i: r.t for r in df.select("i", space_tokens(F.col("v")).alias("t")).collect()}
     assert all(got[i] == rule(line) for i, line in enumerate(lines))
+
+
+def test_histogram_ranks_equal_window_ranks_on_random_data(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    rng = random.Random(13)
+    rows = [(rng.choice(["a", "b", "c", None]), rng.choice([1, 1, 1, 2, 3, 5, 8, 8, 40])) for _ in range(3000)]
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "i int, g string, v long").repartition(6)
+    mine = {r.i: r["rank"] for r in rank_by_histogram(df, "v", ["g"]).collect()}
+    window = Window.partitionBy("g").orderBy(F.col("v").desc())
+    theirs = {r.i: r.rk for r in df.select("i", F.rank().over(window).alias("rk")).collect()}
+    assert mine == theirs
+    top = {r.i for r in top_k_by_histogram(df, "v", 5).collect()}
+    overall = Window.orderBy(F.col("v").desc())
+    assert top == {r.i for r in df.select("i", F.rank().over(overall).alias("rk")).where("rk <= 5").collect()}
