@@ -171,3 +171,19 @@ def test_histogram_ranks_equal_window_ranks_on_random_data(spark):
     top = {r.i for r in top_k_by_histogram(df, "v", 5).collect()}
     overall = Window.orderBy(F.col("v").desc())
     assert top == {r.i for r in df.select("i", F.rank().over(overall).alias("rk")).where("rk <= 5").collect()}
+
+
+def test_utc_dates_of_random_instants(spark):
+    import random
+
+    rng = random.Random(17)
+    base = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
+    instants = [base + datetime.timedelta(days=rng.randint(-40000, 40), seconds=rng.choice([0, 1, 86399, 43200]),
+                                          microseconds=rng.choice([0, 1, 999999])) for _ in range(500)]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(instants)], "i int, t timestamp")
+        got = {r.i: r.d for r in df.select("i", actions.utc_date_text(F.col("t")).alias("d")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert all(got[i] == t.astimezone(datetime.timezone.utc).strftime("%Y-%m-%d") for i, t in enumerate(instants))
