@@ -187,3 +187,18 @@ def test_utc_dates_of_random_instants(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert all(got[i] == t.astimezone(datetime.timezone.utc).strftime("%Y-%m-%d") for i, t in enumerate(instants))
+
+
+def test_contiguous_slices_on_random_lists(spark):
+    import random
+
+    rng = random.Random(21)
+    for _ in range(6):
+        length, n = rng.randint(1, 300), rng.randint(1, 9)
+        values_in = [rng.randint(-5, 50) for _ in range(length)]
+        df = spark.createDataFrame([(v,) for v in values_in], "v long").repartition(rng.randint(1, 7))
+        got = sorted((r.v, r.slice) for r in values.contiguous_slices(df, F.col("v").asc(), n).collect())
+        ordered = sorted(values_in)
+        want = sorted((v, next(i for i in range(n) if i * length // n <= p < (i + 1) * length // n))
+                      for p, v in enumerate(ordered))
+        assert got == want, (length, n)
