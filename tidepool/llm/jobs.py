@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.repeated_bytes import remove_repeated_bytes
 from tidepool.llm.repeated_words import remove_repeated_words
+from tidepool.llm.simhash import near_duplicate_groups
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,3 +26,8 @@ def repeated_byte_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the 200-byte passages that occur anywhere else, as digests."""
     found = remove_repeated_bytes(read(spark, tables_dir, "documents"), window=200, keep_first=False)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint and group of near duplicates."""
+    return near_duplicate_groups(read(spark, tables_dir, "documents"), shingle=3)
