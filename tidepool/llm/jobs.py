@@ -4,18 +4,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.repeated_bytes import remove_repeated_bytes
 from tidepool.llm.repeated_words import remove_repeated_words
 from tidepool.llm.simhash import near_duplicate_groups
+from tidepool.llm.toxicity import score_toxicity
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def remainder(n: int) -> Column:
+    """A fixed split of the documents: the CRC-32 of the id's text modulo ``n``."""
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
 def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the 13-word passages that an earlier document holds, as digests."""
     found = remove_repeated_words(read(spark, tables_dir, "documents"), window=13)
@@ -31,3 +37,11 @@ def repeated_byte_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and group of near duplicates."""
     return near_duplicate_groups(read(spark, tables_dir, "documents"), shingle=3)
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from two thirds of the labelled ones."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    scores = score_toxicity(docs, labels, learn_from=remainder(3) != 1)
+    return scores.select("doc_id", (remainder(3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"), "n_clauses", "worst_clause")
