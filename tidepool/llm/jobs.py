@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.decontamination import benchmark_hits
 from tidepool.llm.repeated_bytes import remove_repeated_bytes
 from tidepool.llm.repeated_words import remove_repeated_words
 from tidepool.llm.simhash import near_duplicate_groups
@@ -45,3 +46,8 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = score_toxicity(docs, labels, learn_from=remainder(3) != 1)
     return scores.select("doc_id", (remainder(3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"), "n_clauses", "worst_clause")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the share of it found."""
+    return benchmark_hits(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
