@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.decontamination import benchmark_hits
+from tidepool.llm.pieces import encode_pieces
 from tidepool.llm.repeated_bytes import remove_repeated_bytes
 from tidepool.llm.repeated_words import remove_repeated_words
 from tidepool.llm.simhash import near_duplicate_groups
@@ -51,3 +52,9 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the share of it found."""
     return benchmark_hits(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def piece_encodings(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids. The model defaults to the file in ``TOKENIZER_DIR``."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_pieces(read(spark, tables_dir, "documents"), model_file)
