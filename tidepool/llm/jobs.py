@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.decontamination import benchmark_hits
+from tidepool.llm.personal_data import find_personal_data
 from tidepool.llm.pieces import encode_pieces
 from tidepool.llm.repeated_bytes import remove_repeated_bytes
 from tidepool.llm.repeated_words import remove_repeated_words
+from tidepool.llm.secrets import find_secrets
 from tidepool.llm.simhash import near_duplicate_groups
+from tidepool.llm.spans import certain, count_kind, listed
 from tidepool.llm.toxicity import score_toxicity
 
 
@@ -58,3 +61,19 @@ def piece_encodings(spark: SparkSession, tables_dir: str, model_file: str | None
     """Every document's SentencePiece ids. The model defaults to the file in ``TOKENIZER_DIR``."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_pieces(read(spark, tables_dir, "documents"), model_file)
+
+
+def span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of each strict kind, a digest of these spans, and all spans as text."""
+    return found.select("doc_id", *(count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in kinds),
+                        F.sha2(listed(certain(F.col("spans"))), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return span_digest(find_personal_data(read(spark, tables_dir, "documents")), ("email", "ip", "card", "phone"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leaked credentials in every document."""
+    return span_digest(find_secrets(read(spark, tables_dir, "documents")), ("assign", "access", "hex"))
