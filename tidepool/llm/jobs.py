@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidepool.llm.decontamination import benchmark_hits
 from tidepool.llm.personal_data import find_personal_data
 from tidepool.llm.pieces import encode_pieces
+from tidepool.llm.quality import score_quality
 from tidepool.llm.repeated_bytes import remove_repeated_bytes
 from tidepool.llm.repeated_words import remove_repeated_words
 from tidepool.llm.secrets import find_secrets
@@ -77,3 +78,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaked credentials in every document."""
     return span_digest(find_secrets(read(spark, tables_dir, "documents")), ("assign", "access", "hex"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts, distances from ordinary text and verdict of every document."""
+    return score_quality(read(spark, tables_dir, "documents"))
