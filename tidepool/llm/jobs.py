@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.decontamination import benchmark_hits
+from tidepool.llm.language_model import score_texts
 from tidepool.llm.personal_data import find_personal_data
 from tidepool.llm.pieces import encode_pieces
 from tidepool.llm.quality import score_quality
@@ -83,3 +84,10 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts, distances from ordinary text and verdict of every document."""
     return score_quality(read(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log probability, learned from six sevenths of the documents."""
+    found = score_texts(read(spark, tables_dir, "documents"), learn_from=remainder(7) != 2)
+    return found.withColumn("held_out", remainder(7) == 2).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
