@@ -54,6 +54,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
                        F.hash(text).alias("part"), text.alias("text"))
 
 
+def rows_among(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs`` whose :func:`keyed_texts` key is (``left_semi``) or is not
+    (``left_anti``) among ``keys``; columns stay as they are."""
+    own = [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), F.hash(F.coalesce(F.col("text"), F.lit("")))]
+    keys = keys.select(F.col("doc").alias("__doc"), F.col("part").alias("__part"))
+    return docs.join(keys, (own[0] == F.col("__doc")) & (own[1] == F.col("__part")), how)
+
+
 def plain_id() -> "F.Column":
     """The document id behind ``doc``."""
     return F.when(F.col("doc") != NO_ID, F.col("doc"))

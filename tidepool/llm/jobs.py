@@ -59,10 +59,14 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return benchmark_hits(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
 
 
-def piece_encodings(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
-    """Every document's SentencePiece ids. The model defaults to the file in ``TOKENIZER_DIR``."""
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_pieces(read(spark, tables_dir, "documents"), model_file)
+def piece_encodings_of(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """SentencePiece ids of documents. The model defaults to the file in the folder ``TOKENIZER_DIR``."""
+    return encode_pieces(docs, model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def piece_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document."""
+    return piece_encodings_of(read(spark, tables_dir, "documents"))
 
 
 def span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:

@@ -193,9 +193,12 @@ def score_texts(docs: DataFrame, learn_from: Column, megabytes: int = 64) -> Dat
 
     whole = float(sizes["tokens"] + sizes["words"] + 1)
     known = F.coalesce("n", F.lit(0))
-    exact = (texts.dropDuplicates(["doc", "part"]).mapInArrow(_document_words, "code long, doc long, part int, times int")
+    # Each row has one end token, so their number tells how often an equal row was added up.
+    rows = F.sum(F.when(F.col("code") == int(END), F.col("times")).otherwise(0))
+    exact = (texts.mapInArrow(_document_words, "code long, doc long, part int, times int")
              .join(words.hint("shuffle_hash"), "code", "left")
-             .groupBy("doc", "part").agg(F.sum("times").alias("n_tokens"), F.sum(F.when(known > 0, F.col("times")).otherwise(0)).alias("n_known"),
-                                         F.sum(F.col("times") * F.log10((known + 1) / F.lit(whole))).alias("base_score")))
+             .groupBy("doc", "part").agg((F.sum("times") / rows).cast("long").alias("n_tokens"),
+                                         (F.sum(F.when(known > 0, F.col("times")).otherwise(0)) / rows).cast("long").alias("n_known"),
+                                         (F.sum(F.col("times") * F.log10((known + 1) / F.lit(whole))) / rows).alias("base_score")))
     return (scores.join(exact, ["doc", "part"])
             .select(plain_id().alias("doc_id"), "n_tokens", "n_known", F.lit(sizes["tokens"]).cast("long").alias("train_tokens"), "base_score", "score"))

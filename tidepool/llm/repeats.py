@@ -159,7 +159,7 @@ def covered_ranges(docs: DataFrame, kind: str, window: int, anchor: int, index:
         F.collect_list(F.struct("anchor", "content", "start", "n", "copies")).alias("wanted"))
     unit_type = "uint8" if kind == "bytes" else "uint64"
     findings = materialize(
-        texts.dropDuplicates(["doc", "part"]).join(wanted, ["doc", "part"]).select("doc", "text", "wanted")
+        texts.join(wanted, ["doc", "part"]).dropDuplicates(["doc", "part"]).select("doc", "text", "wanted")
         .mapInArrow(_requested_units(kind, window), REQUESTS)
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_searched(index, unit_type, window), FINDINGS), "segment-findings")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm import units
-from tidepool.llm.common import keyed_texts, materialize, plain_id, text_steps
+from tidepool.llm.common import NO_ID, keyed_texts, materialize, plain_id, rows_among, text_steps
 from tidepool.llm.components import components
 from tidepool.llm.golay import near_indices
 from tidepool.session import ship_package
@@ -61,7 +61,7 @@ def _fingerprints(shingle: int):
                     last = min(b, a + shingle)
                     places = zip(edges[a:max(a + 1, b - shingle + 1)].tolist(), (edges[last:b + 1] - 1).tolist())
                     found.append(fingerprint(np.array([digest(text[x:y], SEED) for x, y in places], np.uint64)))
-            yield pa.RecordBatch.from_pydict({"doc": batch.column("doc"), "print": np.array(found, np.uint64).view(np.int64)})
+            yield pa.RecordBatch.from_pydict({"doc": batch.column("doc"), "part": batch.column("part"), "print": np.array(found, np.uint64).view(np.int64)})
     return run
 
 
@@ -135,6 +135,19 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield within(keys, prints)
 
 
+def grouped(docs: DataFrame, shingle: int) -> DataFrame:
+    """``doc, part`` (the text's key), ``print`` and ``group`` of every row."""
+    ship_package(docs.sparkSession)
+    prints = materialize(keyed_texts(docs).mapInArrow(_fingerprints(shingle), "doc long, part int, print long"), "fingerprints")
+    classes = prints.groupBy("print").agg(F.min("doc").alias("first"))
+    links = (classes.select("print").mapInArrow(_key_rows, "key long, print long")
+             .repartition("key").sortWithinPartitions("key").mapInArrow(_links, "a long, b long"))
+    roots = components(links)
+    rooted = classes.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    groups = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("group")), "root").select("print", "group")
+    return prints.join(groups, "print")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked at ``MAX_BITS`` or fewer differing bits.
 
@@ -144,15 +157,17 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
     group like any other. Rows without an id are grouped too; a group of such rows only has a
     null ``component_id``. Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
-    prints = materialize(keyed_texts(docs).select("doc", "text").mapInArrow(_fingerprints(shingle), "doc long, print long"),
-                         "fingerprints")
-    classes = prints.groupBy("print").agg(F.min("doc").alias("first"))
-    links = (classes.select("print").mapInArrow(_key_rows, "key long, print long")
-             .repartition("key").sortWithinPartitions("key").mapInArrow(_links, "a long, b long"))
-    roots = components(links)
-    rooted = classes.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
-    groups = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("group")), "root").select("print", "group")
-    return (prints.join(groups, "print")
-            .select(plain_id().alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
-                    F.when(F.col("group") != (1 << 63) - 1, F.col("group")).alias("component_id")))
+    return grouped(docs, shingle).select(
+        plain_id().alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+        F.when(F.col("group") != NO_ID, F.col("group")).alias("component_id"))
+
+
+def keep_one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns.
+
+    The smallest id stays. Texts without words share a group, of which one row stays.
+    """
+    kept = grouped(docs, shingle).groupBy("group", "print").agg(F.min(F.struct("doc", "part")).alias("one"))
+    kept = kept.groupBy("group").agg(F.min("one").alias("one")).select("one.*")
+    key = F.struct("doc_id", F.hash("text"))
+    return rows_among(docs, kept, "left_semi").withColumn("__key", key).dropDuplicates(["__key"]).drop("__key")
