@@ -54,12 +54,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
                        F.hash(text).alias("part"), text.alias("text"))
 
 
-def rows_among(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def rows_among(docs: DataFrame, keys: DataFrame, how: str, distinct: bool = False) -> DataFrame:
     """The rows of ``docs`` whose :func:`keyed_texts` key is (``left_semi``) or is not
-    (``left_anti``) among ``keys``; columns stay as they are."""
-    own = [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), F.hash(F.coalesce(F.col("text"), F.lit("")))]
-    keys = keys.select(F.col("doc").alias("__doc"), F.col("part").alias("__part"))
-    return docs.join(keys, (own[0] == F.col("__doc")) & (own[1] == F.col("__part")), how)
+    (``left_anti``) among ``keys``, one per key if ``distinct``; columns stay as they are."""
+    own = docs.withColumns({"__doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "__part": F.hash(F.coalesce("text", F.lit("")))})
+    rows = own.join(keys.select(F.col("doc").alias("__doc"), F.col("part").alias("__part")), ["__doc", "__part"], how)
+    return (rows.dropDuplicates(["__doc", "__part"]) if distinct else rows).drop("__doc", "__part").select(docs.columns)
 
 
 def plain_id() -> "F.Column":

@@ -169,5 +169,5 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """
     kept = grouped(docs, shingle).groupBy("group", "print").agg(F.min(F.struct("doc", "part")).alias("one"))
     kept = kept.groupBy("group").agg(F.min("one").alias("one")).select("one.*")
-    key = F.struct("doc_id", F.hash("text"))
-    return rows_among(docs, kept, "left_semi").withColumn("__key", key).dropDuplicates(["__key"]).drop("__key")
+    # Equal rows are dropped under the join's own keys, so the texts move once.
+    return rows_among(docs, kept, "left_semi", distinct=True)
