@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pandas as pd
 import pyarrow as pa
@@ -41,6 +42,8 @@ PRIOR = -2.2
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
+# A stem is kept if at least this share of the documents that have it are toxic.
+LEAST_SHARE = 0.95
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 WORD_END = "$"
 
@@ -64,9 +67,13 @@ def learn_stems(sample: DataFrame, most: int = 5000) -> dict[str, float]:
     pairs = F.zip_with(every, F.slice(every, 2, F.greatest(F.size(every) - 1, F.lit(1))), lambda a, b: F.xxhash64(a, b))
     sample = sample.withColumn("copy", F.array_min(pairs)).dropDuplicates(["copy", "toxic"])
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"(\p{L}{4,})"), F.lit(1)))
+
+    def head(size: int, word: Column) -> Column:
+        return F.substring(word, 1, size)
+
     tokens = sample.select((F.col("toxic") == 1).cast("int").alias("toxic"), words.alias("words"))
     stems = F.array_distinct(F.concat(F.transform("words", lambda w: F.concat(w, F.lit(WORD_END))),
-                                      *(F.transform("words", lambda w, n=n: F.substring(w, 1, n)) for n in STEM_LENGTHS)))
+                                      *(F.transform("words", partial(head, n)) for n in STEM_LENGTHS)))
     known = {word + WORD_END: KNOWN_INSULT for word in INSULTS}
     sizes = tokens.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     if not sizes["toxic"] or sizes["toxic"] == sizes["n"]:
@@ -79,7 +86,7 @@ def learn_stems(sample: DataFrame, most: int = 5000) -> dict[str, float]:
     gain = F.col("toxic") * F.log(share / base) + F.when(clean > 0, clean * F.log((1 - share) / (1 - base))).otherwise(0.0)
     tried = F.lit(math.log(max(2, counts.count())))
     odds = (F.log((F.col("toxic") + 0.5) / sizes["toxic"]) - F.log((clean + 0.5) / (sizes["n"] - sizes["toxic"])))
-    found = (counts.where((share > base) & (F.col("toxic") > 2)).select("stem", gain.alias("gain"), odds.alias("odds"))
+    found = (counts.where((share > base) & (share >= LEAST_SHARE) & (F.col("toxic") > 2)).select("stem", gain.alias("gain"), odds.alias("odds"))
              .where(F.col("gain") > tried + 3.0).orderBy(F.desc("gain"), "stem").limit(most).collect())
     return known | {row["stem"]: row["odds"] for row in found}
 
