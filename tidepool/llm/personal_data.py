@@ -220,7 +220,10 @@ def loose_spans(text: str, taken: list[tuple[str, int, int]], field: SegmentFiel
         words = before[max(0, here - AROUND):here + LONGEST + AROUND]
         best = field.best([text[a:b] for a, b in words])
         for begin, end, kind in best:
-            found.append((kind, words[begin][0], words[end - 1][1]))
+            start, stop = words[begin][0], words[end - 1][1]
+            # Punctuation around a segment is not part of it.
+            start += len(text[start:stop]) - len(text[start:stop].lstrip(" ,;:"))
+            found.append((kind, start, start + len(text[start:stop].rstrip(" ,;:"))))
         done = max([words[end - 1][1] for _, end, _ in best] + [before[here][1]])
     return found
 
