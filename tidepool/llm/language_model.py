@@ -3,7 +3,8 @@
 The filter holds, for each n-gram, one entry for every level up to the logarithm of its count.
 A lookup probes the levels until one is missing and so recovers the count to within a factor of
 two; no n-gram is stored as text. The filter has a fixed size and is broadcast. N-grams enter
-from the most frequent count level down, as many levels as fit at the filter's error rate.
+from the most frequent count level down, as many levels as fit at the filter's error rate;
+word pairs seen once say little and never enter.
 Beside this model, exact word counts over the whole training corpus give each document's
 unigram score; they stay distributed and are joined.
 """
@@ -18,13 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm import units
-from tidepool.llm.common import keyed_texts, materialize, plain_id, text_steps
+from tidepool.llm.common import freeing_shuffles, keyed_texts, materialize, plain_id, text_steps
 from tidepool.session import ship_package
 
 END = np.uint64(0x454E44)
 PROBES = 3
 # Filter bits per stored entry; with three probes about 3 % of absent entries seem present.
 ENTRY_BITS = 9
+# 64-bit words in a block of the filter.
+BLOCK_WORDS = 1 << 14
 MOST_LEVELS = 40
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -63,22 +66,24 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                   "code": code[at:at + (1 << 16)].view(np.int64), "n": n[at:at + (1 << 16)]})
 
 
-def _bit_places(codes: np.ndarray, level: np.ndarray | int, bits: int) -> np.ndarray:
-    """The filter bits of each code at a level, one column per probe."""
+def _bit_places(codes: np.ndarray, level: np.ndarray | int) -> np.ndarray:
+    """The bits of each code at a level within the code's block, one column per probe."""
     one = units.mixed(codes + np.asarray(level, np.uint64) * units.LEFT)
     two = (one >> np.uint64(32)) | np.uint64(1)
-    return np.stack([(one + np.uint64(i) * two * units.RIGHT) >> np.uint64(8) & np.uint64(bits - 1) for i in range(PROBES)], 1)
+    return np.stack([(one + np.uint64(i) * two * units.RIGHT) >> np.uint64(8) & np.uint64(BLOCK_WORDS * 64 - 1) for i in range(PROBES)], 1)
 
 
 class CountFilter:
     """Approximate counts of hashed n-grams."""
 
     def __init__(self, words: np.ndarray):
-        self.words, self.bits = words, len(words) * 64
+        self.words, self.blocks = words, len(words) // BLOCK_WORDS
 
     def has(self, codes: np.ndarray, level: int) -> np.ndarray:
         found = np.ones(len(codes), bool)
-        for place in _bit_places(codes, level, self.bits).T:
+        begin = (codes.view(np.int64) % self.blocks * (BLOCK_WORDS * 64)).astype(np.uint64)
+        for place in _bit_places(codes, level).T:
+            place = begin + place
             found &= (self.words[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
         return found
 
@@ -95,43 +100,37 @@ class CountFilter:
 
 
 def build_filter(counts: DataFrame, megabytes: int) -> np.ndarray:
-    """Store word and word-pair counts in a filter of ``megabytes`` (a power of two).
+    """Store word and word-pair counts in a filter of ``megabytes``.
 
-    Executors set bits in slices of the filter, so the driver gathers the filter's size and no
-    more. Level by level from the highest, n-grams are stored while the entries fit.
+    All entries of an n-gram lie in one block, so executors fill whole blocks and the driver
+    gathers the filter's size and no more. Level by level from the highest, n-grams are stored
+    while the entries fit.
     """
-    bits = megabytes << 23
+    blocks = (megabytes << 17) // BLOCK_WORDS
     # An n-gram of level k takes k + 1 entries.
     levels = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("level")).count().collect()
-    least, room = MOST_LEVELS, bits // ENTRY_BITS
+    least, room = MOST_LEVELS, (megabytes << 23) // ENTRY_BITS
     for row in sorted(levels, key=lambda r: -r["level"]):
         room -= row["count"] * (row["level"] + 1)
         if room < 0:
             break
         least = row["level"]
-    slice_words = 1 << 15
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            top = np.log2(n).astype(np.int64)
-            level = np.arange((top + 1).sum()) - np.repeat(np.cumsum(top + 1) - top - 1, top + 1)
-            place = np.unique(_bit_places(np.repeat(codes, top + 1), level, bits))
-            yield pa.RecordBatch.from_pydict({"slice": (place // np.uint64(slice_words * 64)).astype(np.int32),
-                                              "bit": (place % np.uint64(slice_words * 64)).astype(np.int32)})
 
     def filled(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags = np.zeros(slice_words * 64, bool)
+        flags = np.zeros(BLOCK_WORDS * 64, bool)
         for batch in batches:
-            flags[batch.column("bit").to_numpy()] = True
-        yield pa.RecordBatch.from_pydict({"slice": pa.array([key[0].as_py()], pa.int32()),
+            codes, top = batch.column("code").to_numpy().view(np.uint64), np.log2(batch.column("n").to_numpy()).astype(np.int64)
+            for level in range(int(top.max(initial=-1)) + 1):
+                flags[_bit_places(codes[top >= level], level)] = True
+        yield pa.RecordBatch.from_pydict({"block": pa.array([key[0].as_py()], pa.int64()),
                                           "words": pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())})
 
-    stored = counts.where(F.col("n") >= 2 ** min(least, 62)).select("code", "n")
-    rows = (stored.mapInArrow(places, "slice int, bit int").groupBy("slice").applyInArrow(filled, "slice int, words binary").collect())
-    words = np.zeros(bits // 64, np.uint64)
+    stored = counts.where(F.col("n") >= 2 ** min(least, 62)).select(F.pmod("code", F.lit(blocks)).cast("long").alias("block"), "code", "n")
+    with freeing_shuffles(counts.sparkSession):
+        rows = stored.groupBy("block").applyInArrow(filled, "block long, words binary").collect()
+    words = np.zeros(blocks * BLOCK_WORDS, np.uint64)
     for row in rows:
-        words[row["slice"] * slice_words:(row["slice"] + 1) * slice_words] = np.frombuffer(row["words"], np.uint64)
+        words[row["block"] * BLOCK_WORDS:(row["block"] + 1) * BLOCK_WORDS] = np.frombuffer(row["words"], np.uint64)
     return words
 
 
@@ -184,8 +183,8 @@ def score_texts(docs: DataFrame, learn_from: Column, megabytes: int = 64) -> Dat
     ship_package(spark)
     texts = keyed_texts(docs)
     training = keyed_texts(docs.where(learn_from)).select("text")
-    counts = materialize(training.mapInArrow(_counts, "pair boolean, code long, n long").groupBy("pair", "code").agg(F.sum("n").alias("n")),
-                         "ngram-counts")
+    counts = materialize(training.mapInArrow(_counts, "pair boolean, code long, n long").groupBy("pair", "code").agg(F.sum("n").alias("n"))
+                         .where("NOT pair OR n > 1"), "ngram-counts")
     words = counts.where("NOT pair").select("code", "n")
     sizes = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     shared = spark.sparkContext.broadcast(build_filter(counts, megabytes))
