@@ -195,3 +195,52 @@ def test_replayed_batch_replaces_its_output(spark, workdir, monkeypatch):
     base = T0.replace(tzinfo=None)
     later = base + datetime.timedelta(seconds=3)
     assert counts(files.word_counts(spark, out)) == {(base, "x"): 2, (base, "y"): 1, (later, "y"): 1}
+
+
+def empty_commit_log(spark, path):
+    spark.createDataFrame([], "group_id string, topic string, partition int, until_offset long, commit_time timestamp"
+                          ).write.parquet(path)
+
+
+@pytest.mark.parametrize("offsets", [[(0, 1), (2, 3), (4, 5)], [(4, 5), (0, 3), (1, 2)]])
+def test_crash_after_commit_loses_no_record(spark, workdir, monkeypatch, offsets):
+    """The commit is stored, but the batch is not marked done: it is replayed in full."""
+    src, log, out, ckpt = (os.path.join(workdir, n) for n in ("records", "log", "out", "ckpt"))
+    for part, some in enumerate(offsets):
+        records(spark, [("word_lines", 0, o, f"w{o}", o) for o in some]).coalesce(1).write.parquet(os.path.join(src, f"part{part}"))
+    empty_commit_log(spark, log)
+    real_append, calls = topics.append_commits, []
+
+    def append_then_fail(commits, commit_log):
+        real_append(commits, commit_log)
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped after the commit")
+
+    monkeypatch.setattr(topics, "append_commits", append_then_fail)
+    start = lambda: topics.start_resume_commit(
+        spark, read_topic_stream(spark, ["word_lines"], path=os.path.join(src, "*"), max_files_per_trigger=1), log, out, ckpt, "g",
+        "word_lines", ONCE)
+    with pytest.raises(Exception, match="stopped after the commit"):
+        start().awaitTermination()
+    monkeypatch.setattr(topics, "append_commits", real_append)
+    finish(start())
+    assert sorted(r.offset for r in spark.read.parquet(out).collect()) == list(range(6))
+
+
+def test_second_checkpoint_cannot_overwrite_an_output(spark, workdir):
+    src, out = os.path.join(workdir, "in"), os.path.join(workdir, "out")
+    put_file(src, "a.txt", ["x y x"], T0)
+    finish(files.start_file_stream_word_count(spark, src, out, os.path.join(workdir, "c1"), trigger=ONCE))
+    with pytest.raises(ValueError, match="holds batches"):
+        files.start_file_stream_word_count(spark, src, out, os.path.join(workdir, "c2"), trigger=ONCE)
+    assert {w: c for (_, w), c in counts(files.word_counts(spark, out)).items()} == {"x": 2, "y": 1}
+
+
+def test_line_log_without_statistics_is_read_in_full(workdir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    pq.write_table(pa.table({"seq": [0, 1, 2], "arrival": [T0] * 3, "value": ["a", "b", "c"]}),
+                   os.path.join(workdir, "lines.parquet"), write_statistics=False)
+    assert receiver.LineLogReader({"path": workdir}).latestOffset() == {"seq": 3}

@@ -32,20 +32,21 @@ def session_page_lists(actions: DataFrame) -> DataFrame:
                           F.size("visits").cast("bigint").alias("action_count"))
 
 
-# A list entry that is a plain integer id (at most 18 digits, so it fits a bigint).
-_INTEGER_TEXT = r"^-?[0-9]{1,18}$"
+# A list entry that surely fits a bigint, and one that may.
+_SHORT_INTEGER = r"^-?[0-9]{1,18}$"
+_LONG_INTEGER = r"^-?[0-9]{19,}$"
 _EVENTS_TYPE = "array<struct<category_id:bigint,kind:string>>"
 
 
 def _id_list(text_col: str, kind: str) -> Column:
     """(category_id, kind) events of a comma-joined id list; a null list gives none.
 
-    Entries are cast only when they are plain integers (others give null),
-    which keeps the cast on its fast path instead of failing per entry.
+    Entries that are no integers or do not fit a bigint give null. Only long
+    integers take the checked cast, whose failures are slow.
     """
     ids = F.split(F.col(text_col), ",", -1)
     events = F.transform(ids, lambda x: F.struct(
-        F.when(x.rlike(_INTEGER_TEXT), x.cast("bigint")).alias("category_id"), F.lit(kind).alias("kind")))
+        F.when(x.rlike(_SHORT_INTEGER), x.cast("bigint")).when(x.rlike(_LONG_INTEGER), x.try_cast("bigint")).alias("category_id"), F.lit(kind).alias("kind")))
     return F.when(F.col(text_col).isNull(), F.array().cast(_EVENTS_TYPE)).otherwise(events)
 
 

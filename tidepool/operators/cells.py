@@ -57,14 +57,11 @@ def snapshot(cells: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame
     """One row per decoded row key with the current text of the named (family, qualifier) cells.
 
     ``columns`` maps an output column to its (family, qualifier); a missing
-    cell is null and other qualifiers are ignored.
+    cell is null; a row key that holds only other cells has a row of nulls.
     """
-    wanted = F.lit(False)
-    for family, qualifier in columns.values():
-        wanted = wanted | ((F.col("family") == family) & (F.col("qualifier") == qualifier))
-    keyed = cells.where(wanted).withColumn("row_key", decode_utf8(F.col("row_key")))
-    current = current_cells(keyed)
-    return current.groupBy("row_key").agg(*[
-        F.max(F.when((F.col("family") == family) & (F.col("qualifier") == qualifier),
-                     decode_utf8(F.col("value")))).alias(name)
-        for name, (family, qualifier) in columns.items()])
+    def newest(family: str, qualifier: str) -> Column:
+        cell = (F.col("family") == family) & (F.col("qualifier") == qualifier)
+        return decode_utf8(F.max(F.when(cell, F.struct("version", "value")))["value"])
+
+    keyed = cells.withColumn("row_key", decode_utf8(F.col("row_key")))
+    return keyed.groupBy("row_key").agg(*[newest(*cell).alias(name) for name, cell in columns.items()])

@@ -94,7 +94,7 @@ def parse_people_json(spark: SparkSession, tables_dir: str, quarantine: str | No
     The quarantine table (file_name, line_no, value) is written to
     ``quarantine`` (by default a new folder below the shared folder).
     """
-    lines = read_table(spark, tables_dir, "people_json").dropDuplicates(["file_name", "line_no"])
+    lines = read_table(spark, tables_dir, "people_json")
     parsed = lines.select("file_name", "line_no", "value", parse_json_line(F.col("value")).alias("_json"))
     rejected = parsed.where(~is_json_object(F.col("_json")) & ~F.col("value").rlike(r"^\s*$"))
     rejected.select("file_name", "line_no", "value").write.mode("errorifexists").parquet(

@@ -42,13 +42,15 @@ def collection_slices_to_text(spark: SparkSession, tables_dir: str, n: int = 3,
                               output_path: str | None = None) -> DataFrame:
     """Write the ascending ids as ``n`` contiguous slices, one text file per slice.
 
-    Each slice is gathered into one task so that it lands in a single file.
+    Each slice is gathered into one task so that it lands in a single file, in
+    order; choose ``n`` so that a slice fits one task.
 
     Returns (slice, value) as read back from the written files.
     """
     sliced = ops.contiguous_slices(_ids(spark, tables_dir), F.col("id").asc(), n)
     path = output_path or new_work_path(spark, "id_slices")
-    by_slice = sliced.select("slice", F.col("id").cast("string").alias("value")).repartition(int(n), "slice")
+    in_order = sliced.repartition(int(n), "slice").sortWithinPartitions("slice", "id")
+    by_slice = in_order.select("slice", F.col("id").cast("string").alias("value"))
     write_text_lines(by_slice, path, partition_by=["slice"])
     back = spark.read.option("lineSep", "\n").text(path)
     return back.select(F.col("slice").cast("int").alias("slice"), F.col("value").cast("bigint").alias("value"))

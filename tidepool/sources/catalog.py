@@ -17,13 +17,20 @@ def register_parquet_tables(spark: SparkSession, database: str, tables_dir: str,
                             database_location: str | None = None) -> None:
     """Create ``database`` if needed and an external table per name over ``tables_dir``.
 
-    The tables point at the existing Parquet files; nothing is copied.
+    The tables point at the existing Parquet files; nothing is copied. An
+    external table of that name over another folder is replaced; a managed
+    one, which owns its data, is an error.
     """
     location = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{location}")
     for name in names:
         path = table_path(tables_dir, name).replace("'", "\\'")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(database)}.{_quote(name)} USING parquet LOCATION '{path}'")
+        table = f"{_quote(database)}.{_quote(name)}"
+        if spark.catalog.tableExists(table):
+            if spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} exists and owns its data")
+            spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
 
 
 def read_catalog_table(spark: SparkSession, name: str, database: str | None = None,

@@ -38,19 +38,24 @@ class LineLogReader(DataSourceStreamReader):
         return {"seq": 0}
 
     def latestOffset(self) -> dict:
-        """One past the largest ``seq``, from the Parquet footers' column statistics only."""
+        """One past the largest ``seq``, from the Parquet footers' statistics or, without these, the column."""
+        import pyarrow.compute as pc
         import pyarrow.dataset as ds
         import pyarrow.parquet as pq
 
         data = ds.dataset(self.path, format="parquet")
         top = -1
         for path in data.files:
-            meta = pq.ParquetFile(data.filesystem.open_input_file(path)).metadata
+            file = pq.ParquetFile(data.filesystem.open_input_file(path))
+            meta = file.metadata
             column = meta.schema.names.index("seq")
             for group in range(meta.num_row_groups):
                 stats = meta.row_group(group).column(column).statistics
                 if stats is not None and stats.has_min_max:
                     top = max(top, int(stats.max))
+                else:
+                    largest = pc.max(file.read_row_group(group, columns=["seq"])["seq"]).as_py()
+                    top = top if largest is None else max(top, largest)
         return {"seq": top + 1}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
