@@ -34,3 +34,15 @@ def test_merge_function_callable_from_sql(spark):
     got = spark.sql("SELECT mean_of_buffers(named_struct('total', total, 'n', n)) AS m FROM age_buffers_test").first().m
     assert got == pytest.approx(50.5)
     assert df.agg(F.avg("age")).first()[0] == pytest.approx(got)
+
+
+def test_large_integer_keys_stay_exact_beside_a_null(spark):
+    big = 9007199254740993
+    df = spark.createDataFrame([(1.0, big), (3.0, big), (5.0, None), (7.0, big - 1)], "v double, k long").coalesce(1)
+    assert {r.k: r.result for r in aggregate(df, mean_aggregate(), ["k"]).collect()} == {big: 2.0, None: 5.0, big - 1: 7.0}
+
+
+def test_many_keys_are_handed_on_in_portions(spark):
+    df = spark.range(25_000, numPartitions=1).selectExpr("CAST(id AS double) AS v", "id AS k")
+    buffers = partial_buffers(df, mean_aggregate(), ["k"])
+    assert buffers.where("total = k AND n = 1").count() == 25_000

@@ -4,9 +4,9 @@ A :class:`MergeableAggregate` names four steps over a declared buffer:
 ``initialize`` a buffer, ``update`` it with a batch of input rows, ``merge``
 two buffers and ``finish`` a buffer into the result.  :func:`aggregate`
 runs them the way Spark runs its own aggregates: every task folds its Arrow
-batches into one buffer per key (``mapInPandas``), only those partial buffers
-are shuffled by key, and each key's partials -- at most one per input
-partition -- are merged and finished (``applyInPandas``).  Neither a key's
+batches into one buffer per key (``mapInPandas``), handing them on in portions
+when there are many keys; only those partial buffers are shuffled by key, and
+each key's partials are merged and finished (``applyInPandas``).  Neither a key's
 rows nor the whole input ever meet in one task.
 
 :func:`register_merge_function` makes the merge and finish steps callable by
@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegralType, LongType, StringType, StructField, StructType
 
 from tidepool.session import ship_package
 
@@ -44,23 +44,38 @@ class MergeableAggregate:
     finish: Callable[[tuple], Any]
 
 
+# Buffers that a task holds before it hands them on; a key may have several.
+HELD_BUFFERS = 10_000
+
+
 def _partials(agg: MergeableAggregate, keys: Sequence[str]):
+    names = list(keys) + agg.buffer_schema.fieldNames()
+
+    def table(buffers: dict[tuple, tuple]) -> pd.DataFrame:
+        return pd.DataFrame([list(k) + list(b) for k, b in buffers.items()], columns=names)
+
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         buffers: dict[tuple, tuple] = {}
         for batch in batches:
             if batch.empty:
                 continue
             if keys:
-                for key, rows in batch.groupby(list(keys), dropna=False, sort=False):
-                    key = key if isinstance(key, tuple) else (key,)
+                for key, rows in batch.groupby([_key_column(k) for k in keys], dropna=False, sort=False):
+                    key = tuple(None if pd.isna(part) else part for part in key)
                     buffers[key] = agg.update(buffers.get(key, agg.initialize()), rows)
+                    if len(buffers) >= HELD_BUFFERS:
+                        yield table(buffers)
+                        buffers = {}
             else:
                 buffers[()] = agg.update(buffers.get((), agg.initialize()), batch)
-        names = list(keys) + agg.buffer_schema.fieldNames()
-        yield pd.DataFrame([list(k) + list(b) for k, b in buffers.items()], columns=names)
+        yield table(buffers)
     return fold
 
 
+def _key_column(key: str) -> str:
+    return f"_key_{key}"
+
+
 def _merge_group(agg: MergeableAggregate, keys: Sequence[str], result_name: str):
     fields = agg.buffer_schema.fieldNames()
 
@@ -82,9 +97,13 @@ def partial_buffers(df: DataFrame, agg: MergeableAggregate, keys: Sequence[str]
     global merge sees at least one row and an empty input still finishes.
     """
     ship_package(df.sparkSession)
-    key_fields = [df.schema[k] for k in keys]
-    schema = StructType(key_fields + list(agg.buffer_schema.fields))
-    partials = df.mapInPandas(_partials(agg, keys), schema)
+    # pandas turns integers beside a null into doubles, so these keys travel as text.
+    types = {k: StringType() if isinstance(df.schema[k].dataType, IntegralType) else df.schema[k].dataType for k in keys}
+    keyed = df.withColumns({_key_column(k): F.col(k).cast(kind) for k, kind in types.items()}) if keys else df
+    schema = StructType([StructField(k, kind) for k, kind in types.items()] + list(agg.buffer_schema.fields))
+    partials = keyed.mapInPandas(_partials(agg, keys), schema)
+    if keys:
+        partials = partials.withColumns({k: F.col(k).cast(df.schema[k].dataType) for k in keys})
     if with_initial and not keys:
         initial = df.sparkSession.createDataFrame([tuple(agg.initialize())], agg.buffer_schema)
         partials = partials.unionByName(initial)
