@@ -64,7 +64,7 @@ def test_line_log_source_skips_only_the_exact_marker(spark, workdir):
     log, out, ckpt = (os.path.join(workdir, n) for n in ("log", "out", "ckpt"))
     rows = [(0, T0, "a"), (1, T0, "==END=="), (2, T0, "==end=="), (3, T0, "b"), (4, T0, " ==END==")]
     spark.createDataFrame(rows, "seq long, arrival timestamp, value string").write.parquet(log)
-    lines = receiver.read_line_log(spark, log, marker="==END==", splits=2)
+    lines = receiver.read_line_log(spark, log, marker="==END==", split_lines=3)
     finish(start_interval_word_counts(lines, out, ckpt, ONCE))
     assert {w: c for (_, w), c in counts(read_interval_word_counts(spark, out)).items()} == {
         "a": 1, "==end==": 1, "b": 1, "": 1, "==END==": 1}
@@ -127,15 +127,43 @@ def test_kafka_starting_offsets_json():
     assert got == {"word_lines": {"0": 12, "1": -2, "2": -2}}
 
 
+def test_kafka_stream_starts_at_the_stored_offsets(spark, workdir, monkeypatch):
+    log = os.path.join(workdir, "log")
+    spark.createDataFrame([("g", "t", 0, 2, T0), ("g", "t", 0, 7, T0), ("other", "t", 1, 5, T0)],
+                          "group_id string, topic string, partition int, until_offset long, commit_time timestamp").write.parquet(log)
+    asked = []
+    monkeypatch.setattr(topics, "read_topic_stream", lambda *args: asked.append(args[1:]))
+    topics.read_unread_topic(spark, log, "g", "t", 2, {"kafka.bootstrap.servers": "broker:9092"})
+    assert asked == [(["t"], {"kafka.bootstrap.servers": "broker:9092", "startingOffsets": '{"t": {"0": 7, "1": -2}}'})]
+
+
+def test_action_load_sets_bad_records_aside(spark, workdir):
+    src, log, out, bad, ckpt = (os.path.join(workdir, n) for n in ("records", "log", "out", "bad", "ckpt"))
+    # Made-up action messages, some of them broken on purpose.
+    values = ['{"user_id":0}', '{"user_id":1,"city_id":"2","click_product_id":3,"action_time":"2024-05-01 10:00:00.25"}',
+              "no json", '{"user_id":4,"user_id":5,"action_time":"2024-05-01"}', "[1]", '{"user_id":9223372036854775808}']
+    records(spark, [("visit_actions", 0, o, v, o) for o, v in enumerate(values)]).write.parquet(src)
+    spark.createDataFrame([("g", "visit_actions", 0, 1, T0)],
+                          "group_id string, topic string, partition int, until_offset long, commit_time timestamp").write.parquet(log)
+    for _ in range(2):
+        stream = read_topic_stream(spark, ["visit_actions"], path=src)
+        finish(topics.start_action_load(spark, stream, log, out, bad, ckpt, "g", trigger=ONCE))
+    got = {tuple(r) for r in spark.read.parquet(out).selectExpr(
+        "offset", "user_id", "city_id", "click_product_id", "unix_millis(action_time)").collect()}
+    assert got == {(1, 1, None, 3, 1714557600250), (3, 5, None, None, None), (5, None, None, None, None)}
+    assert {(r.offset, bytes(r.value)) for r in spark.read.parquet(bad).collect()} == {(2, b"no json"), (4, b"[1]")}
+    assert topics.stored_positions(spark.read.parquet(log), "g", "visit_actions") == {0: 6}
+
+
 def test_line_log_restart_reads_only_new_lines(spark, workdir):
     log, out, ckpt = (os.path.join(workdir, n) for n in ("log", "out", "ckpt"))
     first = [(0, T0, "a b"), (1, T0, "==end=="), (2, T0, "a")]
     spark.createDataFrame(first, "seq long, arrival timestamp, value string").write.parquet(os.path.join(log, "part1"))
-    finish(start_interval_word_counts(receiver.read_line_log(spark, log, splits=3), out, ckpt, ONCE))
+    finish(start_interval_word_counts(receiver.read_line_log(spark, log, split_lines=5), out, ckpt, ONCE))
     later = T0 + datetime.timedelta(seconds=4)
     more = [(3, later, "b c"), (4, later, "a")]
     spark.createDataFrame(more, "seq long, arrival timestamp, value string").write.parquet(os.path.join(log, "part2"))
-    finish(start_interval_word_counts(receiver.read_line_log(spark, log, splits=3), out, ckpt, ONCE))
+    finish(start_interval_word_counts(receiver.read_line_log(spark, log, split_lines=5), out, ckpt, ONCE))
     base = T0.replace(tzinfo=None)
     nxt = base + datetime.timedelta(seconds=3)
     assert counts(read_interval_word_counts(spark, out)) == {

@@ -7,13 +7,14 @@ matches, so ``"age": "35"`` (a string) gives no age while ``34`` and ``34.5`` do
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Variant types that are JSON numbers.
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
+_REPEATED_FIELDS = "spark.sql.variant.allowDuplicateKeys"
 # Only JSON whitespace may follow the object's closing brace.
 _ENDS_WITH_OBJECT = r"\}[ \t\r\n]*$"
 
@@ -25,7 +26,11 @@ def parse_json_line(line: Column) -> Column:
     follows, so the line is parsed as the one element of ``[line]``: garbage
     between values then fails to parse, a second value makes a second
     element, and only whitespace may follow the closing brace.
+
+    Of a field that an object repeats, the last value counts; the session is
+    set to parse such objects.
     """
+    SparkSession.active().conf.set(_REPEATED_FIELDS, "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
     single = F.variant_get(wrapped, "$[1]", "variant").isNull()
     element = F.variant_get(wrapped, "$[0]", "variant")

@@ -4,8 +4,8 @@ A remark describes a group of clicks by the shares of its leading cities,
 for example ``A 50.00%,B 30.00%，其他 20.00%``.  The logic is written once,
 as Spark SQL text: :func:`register_remark_functions` installs it as named
 temporary functions for SQL, and :func:`share_remark` wraps the same text as
-a DataFrame column.  Either way it is evaluated inside whole-stage codegen,
-once per group, over an array of at most one entry per city.
+a DataFrame column.  Either way it is evaluated in the JVM, once per group,
+over an array of at most one entry per city.
 
 Shares are ``count / total * 100`` evaluated in doubles, in that order.  Two
 text styles exist:
@@ -142,8 +142,3 @@ def share_remark(city_counts: str, total: str, style: str = "fixed", named: int
                  other_label: str = OTHER_LABEL) -> Column:
     """Remark column over the named city-counts and total columns."""
     return F.expr(remark_sql(f"`{city_counts}`", f"`{total}`", style, named, other_label))
-
-
-def two_decimal_text(value: str) -> Column:
-    """Column form of :func:`two_decimal_sql` over a named double column."""
-    return F.expr(two_decimal_sql(f"`{value}`"))

@@ -3,7 +3,7 @@
 ``line_log`` reads an ordered log of lines: a folder of Parquet files with
 ``seq`` (0, 1, 2, ... in arrival order), ``arrival`` and ``value``.  Its
 offsets are sequence numbers, so every micro-batch reads a fixed range,
-split into parallel partitions read by executors; after a failure the query
+split by number of lines into partitions read by executors; after a failure the query
 restarts from its checkpointed offset and reads the same ranges again,
 losing and repeating no line.  Lines exactly equal to the ``marker`` option
 are skipped (the marker does not end the stream).
@@ -14,6 +14,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -21,6 +22,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from tidepool.session import ship_package
 
 SOURCE_NAME = "line_log"
+# Lines that one task reads; a backlog is read by as many tasks as it needs.
+SPLIT_LINES = 1_000_000
 
 
 class _SeqRange(InputPartition):
@@ -32,62 +35,66 @@ class LineLogReader(DataSourceStreamReader):
     def __init__(self, options: dict[str, str]):
         self.path = options["path"]
         self.marker = options.get("marker")
-        self.splits = int(options.get("splits", "4"))
+        self.split_lines = int(options.get("split_lines", SPLIT_LINES))
+        # First and last seq of every file seen so far; files never change.
+        self.files: dict[str, tuple[int, int]] = {}
 
     def initialOffset(self) -> dict:
         return {"seq": 0}
 
-    def latestOffset(self) -> dict:
-        """One past the largest ``seq``, from the Parquet footers' statistics or, without these, the column."""
+    def look(self) -> None:
+        """Note the range of each new file, from its footer's statistics or, without these, the column."""
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
         import pyarrow.parquet as pq
 
         data = ds.dataset(self.path, format="parquet")
-        top = -1
         for path in data.files:
+            if path in self.files:
+                continue
             file = pq.ParquetFile(data.filesystem.open_input_file(path))
-            meta = file.metadata
-            column = meta.schema.names.index("seq")
-            for group in range(meta.num_row_groups):
-                stats = meta.row_group(group).column(column).statistics
+            column, ends = file.metadata.schema.names.index("seq"), []
+            for group in range(file.metadata.num_row_groups):
+                stats = file.metadata.row_group(group).column(column).statistics
                 if stats is not None and stats.has_min_max:
-                    top = max(top, int(stats.max))
+                    ends += [stats.min, stats.max]
                 else:
-                    largest = pc.max(file.read_row_group(group, columns=["seq"])["seq"]).as_py()
-                    top = top if largest is None else max(top, largest)
-        return {"seq": top + 1}
+                    found = pc.min_max(file.read_row_group(group, columns=["seq"])["seq"]).as_py()
+                    ends += [end for end in found.values() if end is not None]
+            self.files[path] = (min(ends), max(ends)) if ends else (0, -1)
+
+    def latestOffset(self) -> dict:
+        """One past the largest ``seq``."""
+        self.look()
+        return {"seq": max((last for _, last in self.files.values()), default=-1) + 1}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         lo, hi = int(start["seq"]), int(end["seq"])
         if hi <= lo:
             return []
-        n = max(1, min(self.splits, hi - lo))
-        return [_SeqRange(lo + i * (hi - lo) // n, lo + (i + 1) * (hi - lo) // n) for i in range(n)]
-
-    def read(self, partition: _SeqRange) -> Iterator[tuple]:
-        import datetime
+        return [_SeqRange(at, min(at + self.split_lines, hi)) for at in range(lo, hi, self.split_lines)]
 
+    def read(self, partition: _SeqRange) -> Iterator[pa.RecordBatch]:
+        import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
         data = ds.dataset(self.path, format="parquet")
         seq = ds.field("seq")
         table = data.to_table(columns=["seq", "arrival", "value"],
-                              filter=(seq >= partition.lo) & (seq < partition.hi))
-        for batch in table.sort_by("seq").to_batches():
-            for value, arrival in zip(batch.column("value").to_pylist(), batch.column("arrival").to_pylist()):
-                if self.marker is not None and value == self.marker:
-                    continue
-                if arrival is not None and arrival.tzinfo is None:
-                    arrival = arrival.replace(tzinfo=datetime.timezone.utc)
-                yield (value, arrival)
+                              filter=(seq >= partition.lo) & (seq < partition.hi)).sort_by("seq")
+        if self.marker is not None:
+            table = table.filter(pc.fill_null(pc.not_equal(table["value"], self.marker), True))
+        # Times without a zone are UTC.
+        lines = pa.table({"value": table["value"].cast(pa.string()),
+                          "arrival": table["arrival"].cast(pa.timestamp("us")).cast(pa.timestamp("us", "UTC"))})
+        yield from lines.to_batches()
 
     def commit(self, end: dict) -> None:
         return None
 
 
 class LineLogSource(DataSource):
-    """Streaming source over an ordered line log; options ``path``, ``marker``, ``splits``."""
+    """Streaming source over an ordered line log; options ``path``, ``marker``, ``split_lines``."""
 
     @classmethod
     def name(cls) -> str:
@@ -100,14 +107,15 @@ class LineLogSource(DataSource):
         return LineLogReader(self.options)
 
 
-def read_line_log(spark: SparkSession, path: str, marker: str | None = "==end==", splits: int = 4) -> DataFrame:
+def read_line_log(spark: SparkSession, path: str, marker: str | None = "==end==",
+                  split_lines: int = SPLIT_LINES) -> DataFrame:
     """Stream of (value, arrival) from the line log at ``path``, skipping the marker line."""
     ship_package(spark)
     # The source is planned in a separate Python process that may not see
     # this package, so its classes travel by value.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(LineLogSource)
-    reader = spark.readStream.format(SOURCE_NAME).option("path", path).option("splits", str(int(splits)))
+    reader = spark.readStream.format(SOURCE_NAME).option("path", path).option("split_lines", str(int(split_lines)))
     if marker is not None:
         reader = reader.option("marker", marker)
     return reader.load()
