@@ -48,6 +48,18 @@ def upsert_cells(store: DataFrame, updates: DataFrame) -> DataFrame:
     return current_cells(store.select(*CELL_COLUMNS).unionByName(updates.select(*CELL_COLUMNS)))
 
 
+def conflicting_values(cells: DataFrame) -> DataFrame:
+    """Every value of the cells whose largest version holds different values, with its number of rows.
+
+    Equal rows are counted first, so a value written very often is one row afterwards.
+    """
+    values = cells.groupBy(*CELL_KEY, "version", "value").agg(F.count(F.lit(1)).alias("copies"))
+    versions = values.groupBy(*CELL_KEY, "version").agg(F.count(F.lit(1)).alias("different"))
+    newest = versions.groupBy(*CELL_KEY).agg(F.max(F.struct("version", "different")).alias("newest"))
+    torn = newest.where("newest.different > 1").select(*CELL_KEY, "newest.version")
+    return values.join(torn, [*CELL_KEY, "version"], "left_semi").select(*CELL_KEY, "version", "value", "copies")
+
+
 def row_keys(cells: DataFrame) -> DataFrame:
     """Every row key once, decoded as UTF-8 text."""
     return cells.select(decode_utf8(F.col("row_key")).alias("row_key")).distinct()

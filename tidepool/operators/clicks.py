@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.shares import city_label, share_remark
+from tidepool.operators.actions import utc_date_text
 
 # Columns of the action log, in table order.
 ACTION_COLUMNS = [
@@ -120,6 +121,23 @@ def remarks_from_pairs(pairs: DataFrame, cities: DataFrame, products: DataFrame,
                         share_remark("cities", "click_count", style).alias("remark"))
 
 
+def area_click_shares(actions: DataFrame, cities: DataFrame, products: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per (keys, area, product_name): joined clicks, those of the whole (keys, area), and their ratio."""
+    counts = area_product_click_counts(actions, cities, products, keys)
+    within = [*keys, "area"]
+    totals = counts.groupBy(*[F.col(k).alias(f"_{k}") for k in within]).agg(F.sum("click_count").alias("area_clicks"))
+    matches = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in within]
+    return counts.join(totals, matches).select(
+        *within, "product_name", "click_count", "area_clicks", (F.col("click_count") / F.col("area_clicks")).alias("share"))
+
+
+def action_day() -> Column:
+    """The UTC day of an action that was filed on the next day; for all others the day of filing."""
+    happened = utc_date_text(F.col("action_time"))
+    late = F.col("action_date") == F.date_add(happened.cast("date"), 1).cast("string")
+    return F.when(late, happened).otherwise(F.col("action_date"))
+
+
 def dimension_misses(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """Valid clicks whose city or product has no dimension row, per (kind, missing_id).
 

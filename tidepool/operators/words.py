@@ -26,3 +26,18 @@ def word_count(lines: DataFrame, line_col: str = "value", keys: tuple[str, ...]
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """Words of rank at most ``k`` by count, ties included, with ``rank``."""
     return top_k_by_histogram(counts, "count", k).select("word", "count", "rank")
+
+
+def copied_files(lines: DataFrame) -> DataFrame:
+    """Files whose numbered lines are all equal to another file's: ``file_name, copy_set, files, lines``.
+
+    ``copy_set`` is the smallest name in the set. A file is known by the sum of its lines' SHA-256
+    digests, taken in four parts, so its lines are never gathered.
+    """
+    digest = F.sha2(F.concat_ws(":", F.col("line_no").cast("string"), F.col("value")), 256)
+    parts = [F.conv(F.substring("digest", at, 16), 16, 10).cast("decimal(20,0)") for at in (1, 17, 33, 49)]
+    files = (lines.select("file_name", digest.alias("digest")).groupBy("file_name")
+             .agg(F.count(F.lit(1)).alias("lines"), *[F.sum(part).alias(f"sum{i}") for i, part in enumerate(parts)]))
+    same = ["lines", *[f"sum{i}" for i in range(len(parts))]]
+    sets = files.groupBy(*same).agg(F.min("file_name").alias("copy_set"), F.count(F.lit(1)).alias("files")).where("files > 1")
+    return files.join(sets, same).select("file_name", "copy_set", "files", "lines")

@@ -13,13 +13,13 @@ so the joins and later shuffles carry pair counts, not clicks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.shares import (NULL_CITY_LABEL, RAW_REMARK_FUNCTION, REMARK_FUNCTION,
                                        register_remark_functions, share_remark)
 from tidepool.operators import clicks as ops
-from tidepool.operators.ranking import rank_by_histogram, top_k_within
+from tidepool.operators.ranking import preview_rows, rank_by_histogram, top_k_within
 from tidepool.session import new_work_path
 from tidepool.sources.tables import read_table
 
@@ -101,6 +101,15 @@ def top_two_products_by_area_raw(spark: SparkSession, database: str) -> DataFram
     return top_products_by_area(spark, database, k=3, style="raw", strict=True)
 
 
+def top_three_report_preview(spark: SparkSession, database: str, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of the flagship report by area, rank and product name, with their position."""
+    order = ["area", "rank", "product_name"]
+    rows = preview_rows(top_three_products_by_area(spark, database), n, order)
+    # Only the n rows are numbered in one task.
+    return rows.select(F.row_number().over(Window.orderBy(*order)).alias("position"),
+                       "area", "product_name", "click_count", "remark", "rank")
+
+
 def valid_clicks_enriched(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Write every valid click joined to its city and product, and read the table back.
 
@@ -154,6 +163,54 @@ def top_three_products_by_area_daily(spark: SparkSession, tables_dir: str, k: in
                       share_remark("cities", "click_count", "fixed").alias("remark"), "rank")
 
 
+def area_click_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per filed day and area, each product's share of the joined clicks."""
+    return ops.area_click_shares(*_tables(spark, tables_dir), keys=["action_date"])
+
+
+def late_click_changes(counts: DataFrame, k: int = 3) -> DataFrame:
+    """The daily top-``k`` report by filed day beside the same report by action day.
+
+    ``counts`` holds joined clicks (``n``) per (filed, moved, area, product_name, label). One row
+    per (day, area, product_name) in either report, with both reports' values as ``before`` and
+    ``after`` and the ``change``: entered, dropped, changed or unchanged.
+    """
+    keys = ["report", "day"]
+    both = counts.select("area", "product_name", "label", "n", F.explode(F.create_map(
+        F.lit("before"), F.col("filed"), F.lit("after"), F.col("moved"))).alias(*keys))
+    cities = both.groupBy(*keys, "area", "product_name", "label").agg(F.sum("n").alias("n"))
+    top = top_k_within(ops.area_product_city_state(cities, keys), [*keys, "area"], "click_count", k)
+    row = F.struct("click_count", share_remark("cities", "click_count", "fixed").alias("remark"), "rank")
+    matched = top.withColumn("row", row).groupBy("day", "area", "product_name").agg(
+        *[F.max(F.when(F.col("report") == side, F.col("row"))).alias(side) for side in ("before", "after")])
+    return matched.withColumn("change", F.when(F.col("before").isNull(), "entered").when(F.col("after").isNull(), "dropped")
+                              .when(F.col("before") == F.col("after"), "unchanged").otherwise("changed"))
+
+
+def late_click_impact(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Per day, the clicks filed a day late and how the daily top-three report changes without the delay.
+
+    The report rows that differ are written to ``output_path`` (by default a new folder below the
+    session's shared folder), with the values of both reports.
+    """
+    actions, cities, products = _tables(spark, tables_dir)
+    days = actions.withColumns({"filed": F.col("action_date"), "moved": ops.action_day()})
+    counts_path = new_work_path(spark, "late_click_counts")
+    ops.city_click_counts(days, cities, products, ["filed", "moved"]).write.parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
+
+    changes_path = new_work_path(spark, "late_click_rows")
+    late_click_changes(counts).write.parquet(changes_path)
+    changes = spark.read.parquet(changes_path)
+    changes.where("change != 'unchanged'").write.mode("errorifexists").parquet(
+        output_path or new_work_path(spark, "late_click_changes"))
+
+    late = counts.where("filed != moved").groupBy(F.col("filed").alias("day")).agg(F.sum("n").alias("late_clicks"))
+    kinds = ("entered", "dropped", "changed", "unchanged")
+    per_day = changes.groupBy("day").agg(*[F.count_if(F.col("change") == kind).alias(kind) for kind in kinds])
+    return per_day.join(late, "day", "left").select("day", F.coalesce("late_clicks", F.lit(0)).alias("late_clicks"), *kinds)
+
+
 def product_click_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clicked product id ranked by valid clicks, highest first; no dimension join."""
     counts = ops.product_click_counts(read_table(spark, tables_dir, ACTIONS))

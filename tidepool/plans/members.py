@@ -47,3 +47,8 @@ def member_cells_compact(spark: SparkSession, tables_dir: str, output_path: str
     """Compact the store to the newest version of every cell, written to a new location."""
     compact = cells.current_cells(read_table(spark, tables_dir, "member_cells"))
     return _write_store(spark, compact, output_path, "member_cells_compact")
+
+
+def member_update_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells whose newest version holds different values, with each value: the traces of writes that raced."""
+    return cells.conflicting_values(read_table(spark, tables_dir, "member_cells"))

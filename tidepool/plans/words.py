@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.operators.words import copied_files
 from tidepool.operators.words import top_words as top_words_of
 from tidepool.operators.words import word_count
 from tidepool.sources.files import read_text_lines
@@ -19,3 +20,8 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words of the ``text_lines`` table, ties included, with their rank."""
     counts = word_count(read_table(spark, tables_dir, "text_lines"))
     return top_words_of(counts, k)
+
+
+def copied_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text files that landed more than once under different names, since their words are counted again."""
+    return copied_files(read_table(spark, tables_dir, "text_lines"))

@@ -47,9 +47,13 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | N
     return reader.json(path)
 
 
-def read_format(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
-    """Load ``path`` with a named data source; Parquet when no format is given."""
-    return spark.read.format(fmt).options(**options).load(path)
+def read_format(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | str | None = None,
+                **options: str) -> DataFrame:
+    """Load ``path`` with a named data source; Parquet when no format is given.
+
+    A ``schema`` keeps columns that a format such as JSON does not store when they are null.
+    """
+    return spark.read.format(fmt).options(**options).load(path, schema=schema)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "append") -> None:
