@@ -2,6 +2,9 @@
 
 import os
 
+from pyspark.sql import functions as F
+
+from tidepool.functions.json_records import json_number_field, parse_json_line
 from tidepool.operators import actions, cells
 from tidepool.plans import values
 from tidepool.sources.catalog import read_catalog_table, register_parquet_tables
@@ -41,3 +44,9 @@ def test_registering_another_folder_shows_its_rows(spark, workdir):
         spark.range(n).write.parquet(os.path.join(workdir, folder, "t.parquet"))
         register_parquet_tables(spark, "moved_tables", os.path.join(workdir, folder), ["t"], os.path.join(workdir, "db"))
         assert read_catalog_table(spark, "t", "moved_tables").count() == n
+
+
+def test_the_last_value_of_a_repeated_json_field_counts(spark):
+    df = spark.createDataFrame([('{"age": 1, "age": 2}',), ('{"age": 1} {"age": 2}',)], "line string")
+    parsed = parse_json_line(F.col("line"))
+    assert [tuple(r) for r in df.select(parsed.isNotNull(), json_number_field(parsed, "age")).collect()] == [(True, 2.0), (False, None)]
