@@ -2,9 +2,9 @@
 
 The filter holds, for each n-gram, one entry for every level up to the logarithm of its count.
 A lookup probes the levels until one is missing and so recovers the count to within a factor of
-two; no n-gram is stored as text. The filter has a fixed size and is broadcast. N-grams enter
-from the most frequent count level down, as many levels as fit at the filter's error rate;
-word pairs seen once say little and never enter.
+two; no n-gram is stored as text. The filter is as large as its entries need, so every counted
+n-gram is in it. A small filter is broadcast. A larger one stays a table of blocks: each distinct
+n-gram of the texts is looked up in its block, and the scores come from joins.
 Beside this model, exact word counts over the whole training corpus give each document's
 unigram score; they stay distributed and are joined.
 """
@@ -28,7 +28,10 @@ PROBES = 3
 ENTRY_BITS = 9
 # 64-bit words in a block of the filter.
 BLOCK_WORDS = 1 << 14
+BLOCK_ENTRIES = BLOCK_WORDS * 64 // ENTRY_BITS
 MOST_LEVELS = 40
+WORDS = "code long, doc long, part int, times int"
+GRAMS = f"{WORDS}, token long"
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 # Weight of the two-word model where its first word is known.
@@ -46,11 +49,16 @@ def token_codes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return tokens, word_bounds + np.arange(texts + 1)
 
 
-def pair_codes(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Hash of each token with the one before; a text's first token follows an end token."""
+def tokens_before(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The token before each one; a text's first token follows an end token."""
     before = np.r_[END, tokens[:-1]]
     before[bounds[:-1]] = END
-    return units.mixed(before * units.LEFT + tokens * units.RIGHT)
+    return before
+
+
+def pair_codes(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Hash of each token with the one before."""
+    return units.mixed(tokens_before(tokens, bounds) * units.LEFT + tokens * units.RIGHT)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,22 +107,15 @@ class CountFilter:
         return found
 
 
-def build_filter(counts: DataFrame, megabytes: int) -> np.ndarray:
-    """Store word and word-pair counts in a filter of ``megabytes``.
+def filter_blocks(counts: DataFrame) -> tuple[DataFrame, int]:
+    """A filter of all n-gram counts as a table ``block, words``, and its number of blocks.
 
-    All entries of an n-gram lie in one block, so executors fill whole blocks and the driver
-    gathers the filter's size and no more. Level by level from the highest, n-grams are stored
-    while the entries fit.
+    All entries of an n-gram lie in one block, so executors fill whole blocks. Blocks without
+    entries have no row.
     """
-    blocks = (megabytes << 17) // BLOCK_WORDS
     # An n-gram of level k takes k + 1 entries.
-    levels = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("level")).count().collect()
-    least, room = MOST_LEVELS, (megabytes << 23) // ENTRY_BITS
-    for row in sorted(levels, key=lambda r: -r["level"]):
-        room -= row["count"] * (row["level"] + 1)
-        if room < 0:
-            break
-        least = row["level"]
+    entries = counts.agg(F.coalesce(F.sum(F.floor(F.log2("n")) + 1), F.lit(0)).alias("entries")).first()["entries"]
+    blocks = entries // BLOCK_ENTRIES + 1
 
     def filled(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flags = np.zeros(BLOCK_WORDS * 64, bool)
@@ -125,17 +126,28 @@ def build_filter(counts: DataFrame, megabytes: int) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"block": pa.array([key[0].as_py()], pa.int64()),
                                           "words": pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())})
 
-    stored = counts.where(F.col("n") >= 2 ** min(least, 62)).select(F.pmod("code", F.lit(blocks)).cast("long").alias("block"), "code", "n")
-    with freeing_shuffles(counts.sparkSession):
-        rows = stored.groupBy("block").applyInArrow(filled, "block long, words binary").collect()
+    stored = counts.select(F.pmod("code", F.lit(blocks)).cast("long").alias("block"), "code", "n")
+    return stored.groupBy("block").applyInArrow(filled, "block long, words binary"), blocks
+
+
+def gathered(table: DataFrame, blocks: int) -> np.ndarray:
+    """The words of a whole filter."""
     words = np.zeros(blocks * BLOCK_WORDS, np.uint64)
-    for row in rows:
-        words[row["block"] * BLOCK_WORDS:(row["block"] + 1) * BLOCK_WORDS] = np.frombuffer(row["words"], np.uint64)
+    with freeing_shuffles(table.sparkSession):
+        for row in table.collect():
+            words[row["block"] * BLOCK_WORDS:(row["block"] + 1) * BLOCK_WORDS] = np.frombuffer(row["words"], np.uint64)
     return words
 
 
-def _scored(shared, n_tokens: int, n_words: int) -> Callable:
-    """Scores under the model, and each text's distinct words with their counts."""
+def log_chance(single: np.ndarray, before: np.ndarray, pairs: np.ndarray, whole: int) -> np.ndarray:
+    """log10 probability of tokens from the counts of the token, of the one before and of both together."""
+    chance = (single + 1) / whole
+    follows = np.minimum(1.0, pairs / np.maximum(before, 1.0))
+    return np.log10(np.where(before > 0, PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * chance, chance))
+
+
+def _scored(shared, whole: int) -> Callable:
+    """Scores under a broadcast model."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = CountFilter(shared.value)
         for batch in batches:
@@ -146,31 +158,83 @@ def _scored(shared, n_tokens: int, n_words: int) -> Callable:
                 single = model.counts(distinct)[which]
                 before = np.r_[single[-1:], single[:-1]]
                 before[edges[:-1]] = single[edges[1:] - 1]
-                pairs = model.counts(pair_codes(tokens, edges))
-                chance = (single + 1) / (n_tokens + n_words + 1)
-                follows = np.minimum(1.0, pairs / np.maximum(before, 1.0))
-                chance = np.where(before > 0, PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * chance, chance)
-                scores.append(np.add.reduceat(np.log10(chance), edges[:-1]))
+                scores.append(np.add.reduceat(log_chance(single, before, model.counts(pair_codes(tokens, edges)), whole), edges[:-1]))
             yield pa.RecordBatch.from_pydict({"doc": batch.column("doc"), "part": batch.column("part"),
                                               "score": np.concatenate(scores) if scores else np.zeros(0)})
     return run
 
 
-def _document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct tokens and how often it has them."""
+def _distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word pairs of some texts with their two tokens."""
     for batch in batches:
-        doc, part = (batch.column(i).to_numpy(zero_copy_only=False) for i in ("doc", "part"))
-        for row, _, data, bounds in text_steps(batch.column("text")):
+        for _, _, data, bounds in text_steps(batch.column("text")):
             tokens, edges = token_codes(data, bounds)
-            owner = np.repeat(np.arange(len(bounds) - 1), np.diff(edges))
-            order = np.lexsort((tokens, owner))
-            tokens, owner = tokens[order], owner[order]
-            head = np.flatnonzero(np.r_[True, (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])])
-            yield pa.RecordBatch.from_pydict({"code": tokens[head].view(np.int64), "doc": doc[owner[head] + row], "part": part[owner[head] + row],
-                                              "times": np.diff(np.r_[head, len(tokens)]).astype(np.int32)})
+            code, at = np.unique(pair_codes(tokens, edges), return_index=True)
+            yield pa.RecordBatch.from_pydict({"code": code.view(np.int64), "before": tokens_before(tokens, edges)[at].view(np.int64),
+                                              "token": tokens[at].view(np.int64)})
+
+
+def _looked_up(probes: pa.Table, block: pa.Table) -> pa.Table:
+    """Counts of n-grams from their block of the filter."""
+    words = np.frombuffer(block["words"][0].as_py(), np.uint64) if len(block) else np.zeros(BLOCK_WORDS, np.uint64)
+    codes = probes["code"].to_numpy()
+    return pa.table({"code": codes, "pair": probes["pair"], "seen": CountFilter(words).counts(codes.view(np.uint64))})
+
+
+def _pair_chances(whole: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            single, before, pairs = (batch.column(name).to_numpy() for name in ("single", "previous", "pairs"))
+            yield pa.RecordBatch.from_pydict({"code": batch.column("code"), "chance": log_chance(single, before, pairs, whole)})
+    return run
+
+
+def scores_by_joins(texts: DataFrame, table: DataFrame, blocks: int, whole: int) -> DataFrame:
+    """``doc, part, score`` of every text under a filter of any size, which no task holds as a whole.
+
+    A pair's probability is the same in all texts, so it is worked out once and joined.
+    """
+    pairs = materialize(texts.mapInArrow(_distinct_pairs, "code long, before long, token long").groupBy("code")
+                        .agg(F.first("before").alias("before"), F.first("token").alias("token")), "text-pairs")
+    # Every token before another one is itself a token of some text, ends included.
+    probes = pairs.select("code", F.lit(True).alias("pair")).union(pairs.select("token", F.lit(False)).distinct())
+    # Many more texts than the model was learned from: a block's probes are dealt to several copies of it.
+    copies = pairs.count() // (blocks * BLOCK_ENTRIES) + 1
+    probes = probes.withColumns({"block": F.pmod("code", F.lit(blocks)).cast("long"), "copy": F.pmod(F.xxhash64("code"), F.lit(copies)).cast("long")})
+    table = table.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
+    # Blocks that no text asks for have no probes and give no rows.
+    seen = materialize(probes.groupBy("block", "copy").cogroup(table.groupBy("block", "copy"))
+                       .applyInArrow(_looked_up, "code long, pair boolean, seen double"), "looked-up-counts")
+    singles = seen.where("NOT pair")
+    chances = (pairs.join(seen.where("pair").select("code", F.col("seen").alias("pairs")), "code")
+               .join(singles.select(F.col("code").alias("token"), F.col("seen").alias("single")), "token")
+               .join(singles.select(F.col("code").alias("before"), F.col("seen").alias("previous")), "before")
+               .select("code", "single", "previous", "pairs").mapInArrow(_pair_chances(whole), "code long, chance double"))
+    ends = F.sum(F.when(F.col("token") == int(END), F.col("times")).otherwise(0))
+    sums = (texts.mapInArrow(_document_grams(True), GRAMS).join(chances, "code").groupBy("doc", "part")
+            .agg((F.sum(F.col("times") * F.col("chance")) / ends).alias("score")))
+    return texts.select("doc", "part").join(sums, ["doc", "part"])
+
+
+def _document_grams(pairs: bool) -> Callable:
+    """Each text's distinct tokens, or token pairs with their last token, and how often it has them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, part = (batch.column(i).to_numpy(zero_copy_only=False) for i in ("doc", "part"))
+            for row, _, data, bounds in text_steps(batch.column("text")):
+                tokens, edges = token_codes(data, bounds)
+                codes = pair_codes(tokens, edges) if pairs else tokens
+                owner = np.repeat(np.arange(len(bounds) - 1), np.diff(edges))
+                order = np.lexsort((codes, owner))
+                codes, owner = codes[order], owner[order]
+                head = np.flatnonzero(np.r_[True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1])])
+                columns = {"code": codes[head].view(np.int64), "doc": doc[owner[head] + row], "part": part[owner[head] + row],
+                           "times": np.diff(np.r_[head, len(codes)]).astype(np.int32)}
+                yield pa.RecordBatch.from_pydict(columns | ({"token": tokens[order[head]].view(np.int64)} if pairs else {}))
+    return run
 
 
-def score_texts(docs: DataFrame, learn_from: Column, megabytes: int = 64) -> DataFrame:
+def score_texts(docs: DataFrame, learn_from: Column, megabytes: int = 128) -> DataFrame:
     """Score whole texts under a model learned from the documents that ``learn_from`` admits.
 
     Tokens are the lower-cased words of a text and one end. Returns ``doc_id, n_tokens, n_known``
@@ -178,26 +242,30 @@ def score_texts(docs: DataFrame, learn_from: Column, megabytes: int = 64) -> Dat
     log10 probability) and ``score`` (log10 probability under the filter's model), one row per
     distinct id and text, repeated as often as the row is. Null and empty texts are one end
     token. A null ``learn_from`` leaves a document out of training. Other columns are ignored.
+    A filter of up to ``megabytes`` is broadcast, a larger one joined; the scores are the same.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = keyed_texts(docs)
     training = keyed_texts(docs.where(learn_from)).select("text")
-    counts = materialize(training.mapInArrow(_counts, "pair boolean, code long, n long").groupBy("pair", "code").agg(F.sum("n").alias("n"))
-                         .where("NOT pair OR n > 1"), "ngram-counts")
+    counts = materialize(training.mapInArrow(_counts, "pair boolean, code long, n long").groupBy("pair", "code").agg(F.sum("n").alias("n")), "ngram-counts")
     words = counts.where("NOT pair").select("code", "n")
     sizes = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    shared = spark.sparkContext.broadcast(build_filter(counts, megabytes))
-    scores = texts.mapInArrow(_scored(shared, sizes["tokens"], sizes["words"]), "doc long, part int, score double")
+    whole = sizes["tokens"] + sizes["words"] + 1
+    table, blocks = filter_blocks(counts)
+    if blocks * BLOCK_WORDS * 8 <= megabytes << 20:
+        shared = spark.sparkContext.broadcast(gathered(table, blocks))
+        scores = texts.mapInArrow(_scored(shared, whole), "doc long, part int, score double")
+    else:
+        scores = scores_by_joins(texts, table, blocks, whole)
 
-    whole = float(sizes["tokens"] + sizes["words"] + 1)
     known = F.coalesce("n", F.lit(0))
     # Each row has one end token, so their number tells how often an equal row was added up.
     rows = F.sum(F.when(F.col("code") == int(END), F.col("times")).otherwise(0))
-    exact = (texts.mapInArrow(_document_words, "code long, doc long, part int, times int")
+    exact = (texts.mapInArrow(_document_grams(False), WORDS)
              .join(words.hint("shuffle_hash"), "code", "left")
              .groupBy("doc", "part").agg((F.sum("times") / rows).cast("long").alias("n_tokens"),
                                          (F.sum(F.when(known > 0, F.col("times")).otherwise(0)) / rows).cast("long").alias("n_known"),
-                                         (F.sum(F.col("times") * F.log10((known + 1) / F.lit(whole))) / rows).alias("base_score")))
+                                         (F.sum(F.col("times") * F.log10((known + 1) / F.lit(float(whole)))) / rows).alias("base_score")))
     return (scores.join(exact, ["doc", "part"])
             .select(plain_id().alias("doc_id"), "n_tokens", "n_known", F.lit(sizes["tokens"]).cast("long").alias("train_tokens"), "base_score", "score"))
