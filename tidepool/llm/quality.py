@@ -1,7 +1,7 @@
 """Text quality by distance from a language's usual character and word distributions.
 
-Each document gets a histogram of character classes and one of its language's most common
-words. The reference of a language is the sum of its documents' histograms. A document whose
+Each document gets a histogram of character classes and one of the most common words, with all
+other words as one more class. The reference of a language is the sum of its documents' histograms. A document whose
 Jensen-Shannon distance from the reference is large is not ordinary prose: a table, a code
 dump, a keyword list. Everything runs as column expressions.
 """
@@ -19,8 +19,10 @@ CLASSES = {"lower": "[a-z]", "upper": "[A-Z]", "digits": "[0-9]", "marks": r"[.,
 # The most common words of English, German, French and Spanish.
 COMMON = ("the of and to in a is that for it der die und den von zu das mit des la le et les en un du que el y los se del por").split()
 # Distances and sizes decided on labelled documents: ordinary prose stays well below them.
-FARTHEST_CHARS, FARTHEST_WORDS = 0.3, 0.6
-LEAST_CHARS, LEAST_COMMON = 200, 30
+FARTHEST_CHARS, FARTHEST_WORDS = 0.3, 0.15
+# Short texts scatter around the reference; the squared word distance may grow by this share per word.
+WORD_SCATTER = 2.75
+LEAST_CHARS, LEAST_WORDS = 200, 50
 # Repeated groups up to this number are looked up one by one; more are found by sorting.
 FEW = 48
 
@@ -83,7 +85,7 @@ def quality_features(docs: DataFrame) -> DataFrame:
     table = repeated_words(table)
     chars = [F.col(f"n_{name}") for name in CLASSES]
     rest = F.length("text") - sum(chars[1:], chars[0])
-    counts = [(F.size("common") - F.size(F.array_remove("common", word))) for word in COMMON]
+    counts = [(F.size("common") - F.size(F.array_remove("common", word))) for word in COMMON] + [F.size("words") - F.size("common")]
     return table.select(
         "doc_id", "lang", F.size("words").cast("long").alias("n_words"), (F.length("text") - F.col("n_gaps")).cast("long").alias("word_chars"),
         F.col("n_symbols").cast("long").alias("n_symbols"), "n_dup_lines", "n_repeat_words",
@@ -96,18 +98,18 @@ def score_quality(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     char_distance, word_distance, kept``, one row per input row. Texts under 50 words, or with
     more than half their words in repeated three-word windows, fail. The distances decide only
-    over texts of ``LEAST_CHARS`` characters and ``LEAST_COMMON`` common words. Null and empty
+    over texts of ``LEAST_CHARS`` characters and ``LEAST_WORDS`` words. Null and empty
     texts have no words and fail; a null language is one of its own. Other columns are ignored.
     """
     features = materialize(quality_features(docs), "quality-features")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     features = features.withColumn("base_failed", failed)
     sums = lambda name, size: F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(size))).alias(f"{name}_reference")
-    references = features.groupBy("lang").agg(sums("chars", len(CLASSES) + 1), sums("common", len(COMMON)))
+    references = features.groupBy("lang").agg(sums("chars", len(CLASSES) + 1), sums("common", len(COMMON) + 1))
     size = lambda name: F.aggregate(name, F.lit(0.0), lambda a, b: a + b)
     distance = lambda name, least: F.when(size(name) >= least, divergence(F.col(name), F.col(f"{name}_reference")))
     near = lambda name, farthest: F.coalesce(F.col(name) <= farthest, F.lit(True))
     return (features.join(references, "lang")
-            .withColumn("char_distance", distance("chars", LEAST_CHARS)).withColumn("word_distance", distance("common", LEAST_COMMON))
+            .withColumn("char_distance", distance("chars", LEAST_CHARS)).withColumn("word_distance", distance("common", LEAST_WORDS))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "char_distance", "word_distance",
-                    (~F.col("base_failed") & near("char_distance", FARTHEST_CHARS) & near("word_distance", FARTHEST_WORDS)).alias("kept")))
+                    (~F.col("base_failed") & near("char_distance", FARTHEST_CHARS) & near("word_distance", F.sqrt(FARTHEST_WORDS**2 + WORD_SCATTER / F.col("n_words")))).alias("kept")))
