@@ -27,7 +27,8 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 
 IDENTIFIER = re.compile(r"""(?ai:\b(?:user(?:name)?|login|account|client_?id|access_?id|key_?id)["']? {0,9}[:=] {0,9}["']?[A-Za-z0-9._@-]{3,64})""")
 ENDPOINT = re.compile(r"(?:https?|s3|ftp|ssh|jdbc:\w{2,20}|postgres|mysql|mongodb|redis|amqp)://[^\s\"'<>]{3,300}")
-WEAK = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,128}={0,2}(?![A-Za-z0-9+/_=-])")
+# The run is possessive and entered only at its start, so its length costs no second look.
+WEAK = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])")
 PARAGRAPH = re.compile(r"\n[ \t]*\n")
 REACH = 300
 LEAST_ENTROPY = 3.5
