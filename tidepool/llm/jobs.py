@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidepool.llm.decontamination import benchmark_hits
 from tidepool.llm.language_model import score_texts
 from tidepool.llm.personal_data import find_personal_data
-from tidepool.llm.pieces import encode_pieces
+from tidepool.llm.pieces import decode_pieces, encode_pieces
 from tidepool.llm.quality import score_quality
 from tidepool.llm.repeated_bytes import remove_repeated_bytes
 from tidepool.llm.repeated_words import remove_repeated_words
@@ -59,14 +59,20 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return benchmark_hits(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
 
 
+def piece_model() -> str:
+    """The model file in the folder ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def piece_encodings_of(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """SentencePiece ids of documents. The model defaults to the file in the folder ``TOKENIZER_DIR``."""
-    return encode_pieces(docs, model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """SentencePiece ids of documents. The model defaults to :func:`piece_model`."""
+    return encode_pieces(docs, model_file or piece_model())
 
 
 def piece_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SentencePiece ids of every document."""
-    return piece_encodings_of(read(spark, tables_dir, "documents"))
+    """SentencePiece ids of every document, and a digest of the text that they decode to."""
+    found = decode_pieces(piece_encodings_of(read(spark, tables_dir, "documents")), piece_model())
+    return found.select("doc_id", "ids", "n_ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:

@@ -19,6 +19,7 @@ import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidepool.llm.common import keyed_texts, plain_id
 from tidepool.session import ship_package
@@ -148,8 +149,8 @@ def _decoded(model_name: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = _machine(model_name)
         for batch in batches:
-            texts = [None if ids is None else machine.decode(np.array(ids, np.int32)) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(texts, pa.string())], ["doc", "text"])
+            texts = [machine.decode(ids.values.to_numpy(zero_copy_only=False)) if ids.is_valid else None for ids in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
     return run
 
 
@@ -170,10 +171,10 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id, text`` of rows with ``doc_id, ids``; null ids give a null text.
+    """The rows with the ``text`` behind their ``ids`` as last column; null ids give a null text.
 
     Decoding restores every text but for the character U+2581, which stands for a space.
     """
     name = _shipped(encoded, model_file)
-    return (encoded.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"), "ids")
-            .mapInArrow(_decoded(name), "doc long, text string").select(plain_id().alias("doc_id"), "text"))
+    encoded = encoded.drop("text")
+    return encoded.mapInArrow(_decoded(name), StructType([*encoded.schema.fields, StructField("text", StringType())]))
