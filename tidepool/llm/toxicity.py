@@ -4,10 +4,11 @@ Two machines are composed. The first reads a word's letters through a trie of st
 it into a class (insult, threat, target, negation, reported speech) with a weight. The second
 reads the classes of one clause and adds the arcs' weights: an insult aimed at a target weighs
 more, a denied or reported one less, and a threat counts only with a target. A document's
-score combines its clauses, so words alone, outside a matched clause pattern, do not decide.
+score combines its clauses. What a clause says about a text fades as the text gets longer, for
+in a long text any word turns up by chance.
 
-Insult stems and their weights are learned from labelled documents, beside a few known insults;
-the small classes below are fixed.
+Insult stems and their weights are learned from labelled documents. A few insults are known without
+labels; they count in full only beside a target, and never decide alone ("a stupid mistake").
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ THREATS = ("kill hurt destroy punch shoot stab töten umbringen verprügeln tuer
 # Insults known without labels, and their log odds.
 INSULTS = "idiot moron imbecile loser scum stupid worthless pathetic disgusting dumbass".split()
 KNOWN_INSULT = 4.0
+# Weight of known insults without a target; clauses of no more than this do not add up.
+LONE_INSULT = 1.0
+# Words of a text up to which clauses count in full.
+FULL_WORDS = 500
 
 # Weights of the clause machine's arcs, in natural-log odds.
 AIMED, DENIED, REPORTED, THREATENED = 0.5, -1.0, -1.0, 3.0
@@ -74,10 +79,9 @@ def learn_stems(sample: DataFrame, most: int = 5000) -> dict[str, float]:
     tokens = sample.select((F.col("toxic") == 1).cast("int").alias("toxic"), words.alias("words"))
     stems = F.array_distinct(F.concat(F.transform("words", lambda w: F.concat(w, F.lit(WORD_END))),
                                       *(F.transform("words", partial(head, n)) for n in STEM_LENGTHS)))
-    known = {word + WORD_END: KNOWN_INSULT for word in INSULTS}
     sizes = tokens.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     if not sizes["toxic"] or sizes["toxic"] == sizes["n"]:
-        return known
+        return {}
     base = sizes["toxic"] / sizes["n"]
     counts = (tokens.select("toxic", F.explode(stems).alias("stem")).groupBy("stem")
               .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")))
@@ -88,7 +92,7 @@ def learn_stems(sample: DataFrame, most: int = 5000) -> dict[str, float]:
     odds = (F.log((F.col("toxic") + 0.5) / sizes["toxic"]) - F.log((clean + 0.5) / (sizes["n"] - sizes["toxic"])))
     found = (counts.where((share > base) & (share >= LEAST_SHARE) & (F.col("toxic") > 2)).select("stem", gain.alias("gain"), odds.alias("odds"))
              .where(F.col("gain") > tried + 3.0).orderBy(F.desc("gain"), "stem").limit(most).collect())
-    return known | {row["stem"]: row["odds"] for row in found}
+    return {row["stem"]: row["odds"] for row in found}
 
 
 class ToxicGrammar:
@@ -96,7 +100,7 @@ class ToxicGrammar:
 
     def __init__(self, stems: dict[str, float]):
         self.stems = stems
-        self.heads = {stem[:4] for stem in stems} | {word[:4] for word in THREATS}
+        self.heads = {stem[:4] for stem in stems} | {word[:4] for word in THREATS + INSULTS}
         self.classes = {word: kind for kind, words in
                         (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS), ("threat", THREATS)) for word in words}
 
@@ -111,13 +115,15 @@ class ToxicGrammar:
         States are the sets of modifiers seen so far; the machine is deterministic, so its one
         path is the best.
         """
-        total, target, threat, modifiers = 0.0, False, False, 0.0
+        total, known, target, threat, modifiers = 0.0, 0, False, False, 0.0
         seen = set()
         for word in WORD.findall(text):
             kind = self.classes.get(word)
             weight = self.insult(word)
             if weight:
                 total += weight
+            elif word in INSULTS:
+                known += 1
             elif kind == "target":
                 target = True
             elif kind == "threat":
@@ -127,17 +133,22 @@ class ToxicGrammar:
                 modifiers += DENIED if kind == "negation" else REPORTED
         if threat and target:
             total += THREATENED
+        if known:
+            total += KNOWN_INSULT * known if target else LONE_INSULT
         return total + AIMED * target + modifiers if total else 0.0
 
     def score(self, text: str) -> tuple[float, int, str | None]:
         """Probability that the text is toxic, the number of matched clauses, and the worst one."""
         text, clauses = text.lower(), {}
-        if not self.heads.isdisjoint({word[:4] for word in WORD.findall(text)}):
+        words = WORD.findall(text)
+        if not self.heads.isdisjoint({word[:4] for word in words}):
             for begin, end in self.spans(text):
                 weight = self.clause(text[begin:end])
                 if weight > 0:
                     clauses[begin, end] = weight
-        odds = min(PRIOR + sum(clauses.values()), 30.0)
+        faded = math.log(max(1.0, len(words) / FULL_WORDS))
+        weights = [weight - faded for weight in clauses.values() if weight > faded]
+        odds = min(PRIOR + sum(w for w in weights if w > LONE_INSULT) + max((w for w in weights if w <= LONE_INSULT), default=0.0), 30.0)
         worst = text[slice(*max(clauses, key=clauses.get))].strip() if clauses else None
         return 1 / (1 + math.exp(-odds)), len(clauses), worst
 
