@@ -5,7 +5,9 @@
 2. Equal segments collapse to their first occurrence, so a passage copied a million times
    enters the search once.
 3. The distinct segments are dealt out by anchor. Each shard indexes its segments and finds
-   the windows that different segments share.
+   the windows that different segments share. An anchor with very many different segments (a
+   footer in every text) would make one index too large for a task; its windows are grouped
+   one by one instead.
 4. The findings go back to every occurrence and become covered ranges of each text.
 """
 
@@ -27,6 +29,8 @@ REQUESTS = "anchor long, content long, doc long, start int, copies long, codes b
 FINDINGS = "anchor long, content long, first_doc long, first_start int, copies long, hits array<struct<a:int,b:int>>"
 # Units indexed together; a shard is a series of such indexes, cut between anchors.
 INDEX_UNITS = 1 << 18
+# Different segments of one anchor that are indexed together at most.
+MOST_SEGMENTS = 1 << 14
 
 
 def text_codes(kind: str, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +55,25 @@ def _segment_rows(kind: str, window: int, anchor: int, anchors_only: bool) -> Ca
     return run
 
 
+def _window_rows(kind: str, window: int, anchor: int, split: np.ndarray) -> Callable:
+    """Each window of the segments at the anchors ``split`` as a segment of its own, keyed by its units."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, part = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            for row, end, data, bounds in text_steps(batch.column(2)):
+                codes, unit_bounds = text_codes(kind, data, bounds)
+                x = units.segments(codes, unit_bounds, window, anchor)
+                x = {name: column[np.isin(x["anchor"], split)] for name, column in x.items()}
+                of = np.repeat(np.arange(len(x["n"])), x["n"])
+                start = x["start"][of] + np.arange(len(of)) - np.repeat(np.cumsum(x["n"]) - x["n"], x["n"])
+                key, content = (units.run_codes(codes, unit_bounds[x["row"][of]] + start, window, seed) for seed in (units.LEFT, units.RIGHT))
+                at = x["row"][of] + row
+                yield pa.RecordBatch.from_pydict({
+                    "anchor": key.view(np.int64), "content": content.view(np.int64), "doc": doc[at], "part": part[at],
+                    "start": start.astype(np.int32), "n": np.ones(len(at), np.int32)})
+    return run
+
+
 def _requested_units(kind: str, window: int) -> Callable:
     """Cut the requested segments out of their texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,11 +169,17 @@ def covered_ranges(docs: DataFrame, kind: str, window: int, anchor: int, index:
     rows = lambda only, schema: texts.mapInArrow(_segment_rows(kind, window, anchor, only), schema)
     counts = rows(True, "anchor long, doc long").groupBy("anchor")
     if across:
-        shared = counts.agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+        shared = counts.agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("*").alias("places")).where("low < high")
     else:
         shared = counts.agg(F.count("*").alias("places")).where("places > 1")
-    shared = materialize(shared.select("anchor"), "shared-anchors")
-    occurrences = materialize(rows(False, SEGMENTS).join(shared.hint("shuffle_hash"), "anchor"), "shared-segments")
+    shared = materialize(shared.select("anchor", "places"), "shared-anchors")
+    occurrences = materialize(rows(False, SEGMENTS).join(shared.select("anchor").hint("shuffle_hash"), "anchor"), "shared-segments")
+    frequent = shared.where(F.col("places") > MOST_SEGMENTS).select("anchor")
+    split = [] if frequent.isEmpty() else [row["anchor"] for row in (
+        occurrences.join(frequent, "anchor", "left_semi").select("anchor", "content").distinct()
+        .groupBy("anchor").count().where(F.col("count") > MOST_SEGMENTS).collect())]
+    if split:
+        occurrences = occurrences.join(F.broadcast(spark.createDataFrame([(a,) for a in split], "anchor long")), "anchor", "left_anti")
 
     firsts = (occurrences.groupBy("anchor", "content")
               .agg(F.min(F.struct("doc", "start", "part", "n")).alias("first"), F.count("*").alias("copies"))
@@ -163,6 +192,13 @@ def covered_ranges(docs: DataFrame, kind: str, window: int, anchor: int, index:
         .mapInArrow(_requested_units(kind, window), REQUESTS)
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_searched(index, unit_type, window), FINDINGS), "segment-findings")
+    if split:
+        windows = materialize(texts.mapInArrow(_window_rows(kind, window, anchor, np.array(split, np.int64)), SEGMENTS), "split-windows")
+        # Equal windows have equal keys, so no index is needed: ``whole`` decides over each occurrence.
+        repeated = (windows.groupBy("anchor", "content").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("copies"))
+                    .where("copies > 1").select("anchor", "content", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start"),
+                                                "copies", F.array().cast("array<struct<a:int,b:int>>").alias("hits")))
+        occurrences, findings = occurrences.unionByName(windows), findings.unionByName(repeated)
     every = F.array(F.struct(F.lit(0).alias("a"), (F.col("n") - 1).alias("b")))
     ranges = F.when(whole, every).otherwise(F.col("hits"))
     moved = F.transform("found", lambda x: F.struct((x.a + F.col("start")).alias("a"), (x.b + F.col("start")).alias("b")))

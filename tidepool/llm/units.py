@@ -99,6 +99,14 @@ def _window_hash(groups: np.ndarray, at: np.ndarray, window: int, anchor: int) -
     return x
 
 
+def run_codes(codes: np.ndarray, at: np.ndarray, size: int, seed: np.uint64) -> np.ndarray:
+    """Hashes of the runs of ``size`` units that start at ``at``."""
+    x = np.full(len(at), seed, np.uint64)
+    for offset in range(size):
+        x = mixed(_joined(x, codes[at + offset]))
+    return x
+
+
 def segments(codes: np.ndarray, bounds: np.ndarray, window: int, anchor: int) -> dict[str, np.ndarray]:
     """Segments of the texts whose units are ``codes[bounds[i]:bounds[i + 1]]``.
 
