@@ -50,21 +50,25 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_digest() -> "F.Column":
+    """128 bits of the text, so that different texts stay apart however many share an id or have none."""
+    return F.unhex(F.md5(F.coalesce(F.col("text"), F.lit(""))))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``doc`` (the id, nulls last), ``part`` (a hash of the text) and ``text``.
+    """``doc`` (the id, nulls last), ``part`` (a digest of the text) and ``text``.
 
     Rows that repeat an id with another text stay apart by their ``part``; equal rows
     share a key and get equal results.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
-                       F.hash(text).alias("part"), text.alias("text"))
+                       text_digest().alias("part"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
 def rows_among(docs: DataFrame, keys: DataFrame, how: str, distinct: bool = False) -> DataFrame:
     """The rows of ``docs`` whose :func:`keyed_texts` key is (``left_semi``) or is not
     (``left_anti``) among ``keys``, one per key if ``distinct``; columns stay as they are."""
-    own = docs.withColumns({"__doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "__part": F.hash(F.coalesce("text", F.lit("")))})
+    own = docs.withColumns({"__doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "__part": text_digest()})
     rows = own.join(keys.select(F.col("doc").alias("__doc"), F.col("part").alias("__part")), ["__doc", "__part"], how)
     return (rows.dropDuplicates(["__doc", "__part"]) if distinct else rows).drop("__doc", "__part").select(docs.columns)
 

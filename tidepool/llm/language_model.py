@@ -30,7 +30,7 @@ ENTRY_BITS = 9
 BLOCK_WORDS = 1 << 14
 BLOCK_ENTRIES = BLOCK_WORDS * 64 // ENTRY_BITS
 MOST_LEVELS = 40
-WORDS = "code long, doc long, part int, times int"
+WORDS = "code long, doc long, part binary, times int"
 GRAMS = f"{WORDS}, token long"
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -220,7 +220,7 @@ def _document_grams(pairs: bool) -> Callable:
     """Each text's distinct tokens, or token pairs with their last token, and how often it has them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, part = (batch.column(i).to_numpy(zero_copy_only=False) for i in ("doc", "part"))
+            doc, part = batch.column("doc").to_numpy(), batch.column("part")
             for row, _, data, bounds in text_steps(batch.column("text")):
                 tokens, edges = token_codes(data, bounds)
                 codes = pair_codes(tokens, edges) if pairs else tokens
@@ -228,7 +228,7 @@ def _document_grams(pairs: bool) -> Callable:
                 order = np.lexsort((codes, owner))
                 codes, owner = codes[order], owner[order]
                 head = np.flatnonzero(np.r_[True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1])])
-                columns = {"code": codes[head].view(np.int64), "doc": doc[owner[head] + row], "part": part[owner[head] + row],
+                columns = {"code": codes[head].view(np.int64), "doc": doc[owner[head] + row], "part": part.take(pa.array(owner[head] + row)),
                            "times": np.diff(np.r_[head, len(codes)]).astype(np.int32)}
                 yield pa.RecordBatch.from_pydict(columns | ({"token": tokens[order[head]].view(np.int64)} if pairs else {}))
     return run
@@ -255,7 +255,7 @@ def score_texts(docs: DataFrame, learn_from: Column, megabytes: int = 128) -> Da
     table, blocks = filter_blocks(counts)
     if blocks * BLOCK_WORDS * 8 <= megabytes << 20:
         shared = spark.sparkContext.broadcast(gathered(table, blocks))
-        scores = texts.mapInArrow(_scored(shared, whole), "doc long, part int, score double")
+        scores = texts.mapInArrow(_scored(shared, whole), "doc long, part binary, score double")
     else:
         scores = scores_by_joins(texts, table, blocks, whole)
 

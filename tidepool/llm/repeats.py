@@ -24,7 +24,7 @@ from tidepool.llm import units
 from tidepool.llm.common import keyed_texts, materialize, text_steps
 from tidepool.session import ship_package
 
-SEGMENTS = "anchor long, content long, doc long, part int, start int, n int"
+SEGMENTS = "anchor long, content long, doc long, part binary, start int, n int"
 REQUESTS = "anchor long, content long, doc long, start int, copies long, codes binary"
 FINDINGS = "anchor long, content long, first_doc long, first_start int, copies long, hits array<struct<a:int,b:int>>"
 # Units indexed together; a shard is a series of such indexes, cut between anchors.
@@ -44,12 +44,12 @@ def text_codes(kind: str, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndar
 def _segment_rows(kind: str, window: int, anchor: int, anchors_only: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, part = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            doc, part = batch.column(0).to_numpy(), batch.column(1)
             for row, end, data, bounds in text_steps(batch.column(2)):
                 x = units.segments(*text_codes(kind, data, bounds), window, anchor)
                 at = x["row"] + row
                 columns = {"anchor": x["anchor"], "doc": doc[at]} if anchors_only else {
-                    "anchor": x["anchor"], "content": x["content"], "doc": doc[at], "part": part[at],
+                    "anchor": x["anchor"], "content": x["content"], "doc": doc[at], "part": part.take(pa.array(at)),
                     "start": x["start"].astype(np.int32), "n": x["n"].astype(np.int32)}
                 yield pa.RecordBatch.from_pydict(columns)
     return run
@@ -59,7 +59,7 @@ def _window_rows(kind: str, window: int, anchor: int, split: np.ndarray) -> Call
     """Each window of the segments at the anchors ``split`` as a segment of its own, keyed by its units."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, part = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            doc, part = batch.column(0).to_numpy(), batch.column(1)
             for row, end, data, bounds in text_steps(batch.column(2)):
                 codes, unit_bounds = text_codes(kind, data, bounds)
                 x = units.segments(codes, unit_bounds, window, anchor)
@@ -69,7 +69,7 @@ def _window_rows(kind: str, window: int, anchor: int, split: np.ndarray) -> Call
                 key, content = (units.run_codes(codes, unit_bounds[x["row"][of]] + start, window, seed) for seed in (units.LEFT, units.RIGHT))
                 at = x["row"][of] + row
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": key.view(np.int64), "content": content.view(np.int64), "doc": doc[at], "part": part[at],
+                    "anchor": key.view(np.int64), "content": content.view(np.int64), "doc": doc[at], "part": part.take(pa.array(at)),
                     "start": start.astype(np.int32), "n": np.ones(len(at), np.int32)})
     return run
 

@@ -138,7 +138,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def grouped(docs: DataFrame, shingle: int) -> DataFrame:
     """``doc, part`` (the text's key), ``print`` and ``group`` of every row."""
     ship_package(docs.sparkSession)
-    prints = materialize(keyed_texts(docs).mapInArrow(_fingerprints(shingle), "doc long, part int, print long"), "fingerprints")
+    prints = materialize(keyed_texts(docs).mapInArrow(_fingerprints(shingle), "doc long, part binary, print long"), "fingerprints")
     classes = prints.groupBy("print").agg(F.min("doc").alias("first"))
     links = (classes.select("print").mapInArrow(_key_rows, "key long, print long")
              .repartition("key").sortWithinPartitions("key").mapInArrow(_links, "a long, b long"))
