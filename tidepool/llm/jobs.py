@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs
+from tidepool.llm.collocations import mine_collocations
 from tidepool.llm.decontamination import benchmark_hits
 from tidepool.llm.language_model import score_texts
 from tidepool.llm.personal_data import find_personal_data
@@ -75,6 +77,22 @@ def piece_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "ids", "n_ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def byte_pair_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the bytes that they decode to.
+
+    The rank file lies in the folder ``TOKENIZER_DIR``.
+    """
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = decode_byte_pairs(encode_byte_pairs(read(spark, tables_dir, "documents"), ranks), ranks)
+    return found.select("doc_id", "n_tokens", F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return mine_collocations(read(spark, tables_dir, "documents"), least=30, longest=4, top=2000)
+
+
 def span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """Counts of each strict kind, a digest of these spans, and all spans as text."""
     return found.select("doc_id", *(count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in kinds),
