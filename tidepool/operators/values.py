@@ -35,7 +35,7 @@ def collect_by(df: DataFrame, key: Column, value_col: str, key_name: str = "key"
 
 
 def with_positions(df: DataFrame, order: Column, position_col: str = "position",
-                   one_based: bool = True, total_col: str | None = None) -> DataFrame:
+                   one_based: bool = True, total_col: str | None = None, path: str | None = None) -> DataFrame:
     """Number rows consecutively in the global order ``order``, without a single-task window.
 
     Equal values are ordered by their input row id, so a value shared by a
@@ -46,12 +46,16 @@ def with_positions(df: DataFrame, order: Column, position_col: str = "position",
     partition sizes (one row per partition, broadcast) give each partition's
     start, and a row's position is that start plus its index.  ``total_col``
     optionally adds the number of rows.
+
+    The result reads the written table, which therefore has to stay while the
+    result is in use.  Name its ``path`` to remove it afterwards; without one
+    it lies in a fresh folder below the shared one.
     """
     spark = df.sparkSession
     with_tie = df.select("*", F.monotonically_increasing_id().alias("_tie"))
     tagged = with_tie.orderBy(order, F.col("_tie")).drop("_tie").select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
-    path = new_work_path(spark, "ordered")
+    path = path or new_work_path(spark, "ordered")
     tagged.write.parquet(path)
     stored = spark.read.parquet(path)
     sizes = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))

@@ -33,9 +33,9 @@ def collect_ids_by_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.collect_by(_ids(spark, tables_dir), ops.parity(F.col("id")), "id", "parity")
 
 
-def sort_values_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every id with its position 1..N in descending order."""
-    return ops.with_positions(_ids(spark, tables_dir), F.col("id").desc()).select("position", "id")
+def sort_values_desc(spark: SparkSession, tables_dir: str, work_path: str | None = None) -> DataFrame:
+    """Every id with its position 1..N in descending order; the sorted rows are kept at ``work_path``."""
+    return ops.with_positions(_ids(spark, tables_dir), F.col("id").desc(), path=work_path).select("position", "id")
 
 
 def collection_slices_to_text(spark: SparkSession, tables_dir: str, n: int = 3,

@@ -5,7 +5,8 @@
 offsets are sequence numbers, so every micro-batch reads a fixed range,
 split by number of lines into partitions read by executors; after a failure the query
 restarts from its checkpointed offset and reads the same ranges again,
-losing and repeating no line.  Lines exactly equal to the ``marker`` option
+losing and repeating no line.  The range of every file is noted when it is
+first seen, and a task opens only the files of its own range.  Lines exactly equal to the ``marker`` option
 are skipped (the marker does not end the stream).
 """
 
@@ -27,8 +28,8 @@ SPLIT_LINES = 1_000_000
 
 
 class _SeqRange(InputPartition):
-    def __init__(self, lo: int, hi: int):
-        self.lo, self.hi = lo, hi
+    def __init__(self, lo: int, hi: int, files: list[str], filesystem):
+        self.lo, self.hi, self.files, self.filesystem = lo, hi, files, filesystem
 
 
 class LineLogReader(DataSourceStreamReader):
@@ -38,6 +39,7 @@ class LineLogReader(DataSourceStreamReader):
         self.split_lines = int(options.get("split_lines", SPLIT_LINES))
         # First and last seq of every file seen so far; files never change.
         self.files: dict[str, tuple[int, int]] = {}
+        self.filesystem = None
 
     def initialOffset(self) -> dict:
         return {"seq": 0}
@@ -49,6 +51,7 @@ class LineLogReader(DataSourceStreamReader):
         import pyarrow.parquet as pq
 
         data = ds.dataset(self.path, format="parquet")
+        self.filesystem = data.filesystem
         for path in data.files:
             if path in self.files:
                 continue
@@ -72,13 +75,18 @@ class LineLogReader(DataSourceStreamReader):
         lo, hi = int(start["seq"]), int(end["seq"])
         if hi <= lo:
             return []
-        return [_SeqRange(at, min(at + self.split_lines, hi)) for at in range(lo, hi, self.split_lines)]
+        if hi > max((last for _, last in self.files.values()), default=-1) + 1:
+            self.look()  # a restarted query repeats its last range before it asks for the newest lines
+        ranges = [(at, min(at + self.split_lines, hi)) for at in range(lo, hi, self.split_lines)]
+        return [_SeqRange(a, b, [path for path, (first, last) in self.files.items() if first < b and last >= a], self.filesystem) for a, b in ranges]
 
     def read(self, partition: _SeqRange) -> Iterator[pa.RecordBatch]:
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
-        data = ds.dataset(self.path, format="parquet")
+        if not partition.files:
+            return
+        data = ds.dataset(partition.files, format="parquet", filesystem=partition.filesystem)
         seq = ds.field("seq")
         table = data.to_table(columns=["seq", "arrival", "value"],
                               filter=(seq >= partition.lo) & (seq < partition.hi)).sort_by("seq")
