@@ -32,6 +32,16 @@ TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top_three_products_by_area_daily": clicks.top_three_products_by_area_daily,
     "area_click_share_trend": clicks.area_click_share_trend,
     "late_click_impact": clicks.late_click_impact,
+    "clicks_with_subtotals": clicks.clicks_with_subtotals,
+    "distinct_users_rollup": clicks.distinct_users_rollup,
+    "action_log_load": actions.action_log_load,
+    "page_dwell_times": behaviour.page_dwell_times,
+    "product_set_rules": behaviour.product_set_rules,
+    "product_purchase_funnel": behaviour.product_purchase_funnel,
+    "text_search_index": words.text_search_index,
+    "member_history": members.member_history,
+    "member_updates_before_after": members.member_updates_before_after,
+    "topic_offset_gaps": topics.topic_offset_gaps,
     "page_conversion_rates": behaviour.page_conversion_rates,
     "search_click_through": behaviour.search_click_through,
     "products_ordered_together": behaviour.products_ordered_together,

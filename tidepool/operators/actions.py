@@ -32,21 +32,19 @@ def session_page_lists(actions: DataFrame) -> DataFrame:
                           F.size("visits").cast("bigint").alias("action_count"))
 
 
-# A list entry that surely fits a bigint, and one that may.
-_SHORT_INTEGER = r"^-?[0-9]{1,18}$"
-_LONG_INTEGER = r"^-?[0-9]{19,}$"
+_INTEGER = r"^-?[0-9]+\z"
 _EVENTS_TYPE = "array<struct<category_id:bigint,kind:string>>"
 
 
 def _id_list(text_col: str, kind: str) -> Column:
     """(category_id, kind) events of a comma-joined id list; a null list gives none.
 
-    Entries that are no integers or do not fit a bigint give null. Only long
-    integers take the checked cast, whose failures are slow.
+    Entries that are no integers or do not fit a bigint give null. Others do not
+    reach the checked cast, whose failures are slow.
     """
     ids = F.split(F.col(text_col), ",", -1)
     events = F.transform(ids, lambda x: F.struct(
-        F.when(x.rlike(_SHORT_INTEGER), x.cast("bigint")).when(x.rlike(_LONG_INTEGER), x.try_cast("bigint")).alias("category_id"), F.lit(kind).alias("kind")))
+        F.when(x.rlike(_INTEGER), x.try_cast("bigint")).alias("category_id"), F.lit(kind).alias("kind")))
     return F.when(F.col(text_col).isNull(), F.array().cast(_EVENTS_TYPE)).otherwise(events)
 
 
@@ -66,3 +64,23 @@ def category_action_counts(actions: DataFrame) -> DataFrame:
             .agg(F.count_if(F.col("e.kind") == "click").alias("click_count"),
                  F.count_if(F.col("e.kind") == "order").alias("order_count"),
                  F.count_if(F.col("e.kind") == "pay").alias("pay_count")))
+
+
+LIST_COLUMNS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
+
+
+def id_list(text: Column) -> Column:
+    """The ids of a comma-joined list in their order; a part that is no id gives null."""
+    return F.transform(F.split(text, ",", -1), lambda part: F.when(F.trim(part).rlike(r"^[0-9]+\z"), F.trim(part).try_cast("bigint")))
+
+
+def typed_log(actions: DataFrame) -> DataFrame:
+    """Each different row once, with its UTC ``day``, its lists as arrays and whether it is ``usable``.
+
+    A row is usable if every part of its lists is an id. ``raw`` keeps the four lists as they came.
+    """
+    typed = actions.dropDuplicates().select(
+        utc_date_text(F.col("action_time")).alias("day"), *(c for c in actions.columns if c not in LIST_COLUMNS),
+        *(id_list(F.col(name)).alias(name) for name in LIST_COLUMNS), F.struct(*LIST_COLUMNS).alias("raw"))
+    broken = [F.exists(name, lambda part: part.isNull()) for name in LIST_COLUMNS]
+    return typed.withColumn("usable", ~F.greatest(*(F.coalesce(b, F.lit(False)) for b in broken)))

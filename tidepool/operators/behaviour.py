@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +50,7 @@ def search_click_through(actions: DataFrame) -> DataFrame:
 
 def listed_ids(text: Column) -> Column:
     """The different ids of a comma-joined list in ascending order; parts that are no bigint are left out."""
-    parts = F.filter(F.transform(F.split(text, ",", -1), lambda part: F.trim(part)), lambda part: part.rlike("^[0-9]+$"))
+    parts = F.filter(F.transform(F.split(text, ",", -1), lambda part: F.trim(part)), lambda part: part.rlike(r"^[0-9]+\z"))
     return F.array_sort(F.array_distinct(F.filter(F.transform(parts, lambda part: part.try_cast("bigint")),
                                                   lambda number: number.isNotNull())))
 
@@ -81,3 +84,62 @@ def retention_by_day(actions: DataFrame) -> DataFrame:
     return active.withColumn("cohort_users", cohort).select(
         F.col("first").cast("string").alias("first_day"), "days_later", "active_users", "cohort_users",
         (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+def page_dwell(actions: DataFrame, shares: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 2000) -> DataFrame:
+    """Per page: how many views have a next view in their session, and quantiles of the seconds until then.
+
+    The quantiles come from summaries that each task builds and the shuffle merges, so no task holds a
+    page's views. Their rank is off by at most ``1 / accuracy`` of the views.
+    """
+    visits = Window.partitionBy(*SESSION).orderBy("action_time", "page_id")
+    at = F.unix_micros("action_time")
+    timed = actions.select("page_id", ((F.lead(at).over(visits) - at) / 1_000_000).alias("seconds")).where(F.col("seconds").isNotNull())
+    found = timed.groupBy("page_id").agg(F.count(F.lit(1)).alias("timed_views"),
+                                         F.percentile_approx("seconds", F.array(*map(F.lit, shares)), accuracy).alias("found"))
+    return found.select("page_id", "timed_views", *(F.get("found", F.lit(i)).alias(f"p{round(100 * share)}") for i, share in enumerate(shares)))
+
+
+def product_sets(actions: DataFrame, min_orders: int = 5) -> DataFrame:
+    """Rules of the product sets that stand in ``min_orders`` orders or more: what else an order holds.
+
+    Frequent sets of three products and more are found by growing frequent-pattern trees, one group of
+    products per task. Each product of a set is once the one to recommend (``then_product``), the others
+    being in the order already (``if_products``).
+    """
+    lists = actions.where(F.col("order_product_ids").isNotNull()).select(listed_ids(F.col("order_product_ids")).alias("items"))
+    sizes = lists.agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.size("items") > 0).alias("readable")).first()
+    # Half an order below the bound, so that rounding cannot raise it.
+    support = min(1.0, (min_orders - 0.5) / max(1, sizes["readable"]))
+    sets = FPGrowth(itemsCol="items", minSupport=support).fit(lists.where(F.size("items") > 0)).freqItemsets
+    sets = sets.select(F.array_sort("items").alias("items"), F.col("freq").alias("orders"))
+    joined = lambda items: F.array_join(items.cast("array<string>"), ",")
+    known = sets.select(joined(F.col("items")), "orders")
+    rules = (sets.where(F.size("items") > 2).select("items", "orders", F.explode("items").alias("then_product"))
+             .withColumn("if_products", joined(F.array_remove("items", F.col("then_product")))))
+    # Every part of a frequent set is itself frequent, so both joins find their counts.
+    confidence = F.col("orders") / F.col("if_orders")
+    return (rules.withColumn("then_text", F.col("then_product").cast("string"))
+            .join(known.toDF("if_products", "if_orders"), "if_products").join(known.toDF("then_text", "then_orders"), "then_text")
+            .select("if_products", "then_product", F.col("orders").alias("orders_together"), confidence.alias("confidence"),
+                    (confidence / (F.col("then_orders") / F.lit(sizes["orders"]))).alias("lift")))
+
+
+def purchase_funnel(actions: DataFrame) -> DataFrame:
+    """Per clicked product: users who click it, of these who order it later, and of these who pay for it later still.
+
+    Each step keeps the first time of a user and product, so the joins carry one row per pair and
+    meet on the same key.
+    """
+    pair = ["product_id", "user_id"]
+    clicks = actions.where(is_valid_click()).groupBy(F.col("click_product_id").alias("product_id"), "user_id").agg(F.min("action_time").alias("clicked"))
+    listed = lambda name: (actions.where(F.col(name).isNotNull()).select("user_id", "action_time", F.explode(listed_ids(F.col(name))).alias("product_id"))
+                           .distinct())
+    ordered = (clicks.join(listed("order_product_ids"), pair).where("action_time > clicked")
+               .groupBy(*pair).agg(F.min("action_time").alias("ordered")))
+    paid = ordered.join(listed("pay_product_ids"), pair).where("action_time > ordered").select(*pair).distinct()
+    count = lambda users, name: users.groupBy("product_id").agg(F.count(F.lit(1)).alias(name))
+    funnel = (count(clicks, "clicked_users").join(count(ordered, "ordered_users"), "product_id", "left").join(count(paid, "paid_users"), "product_id", "left")
+              .na.fill(0, ["ordered_users", "paid_users"]))
+    return funnel.withColumns({"order_rate": F.col("ordered_users") / F.col("clicked_users"),
+                               "pay_rate": F.try_divide("paid_users", "ordered_users")})

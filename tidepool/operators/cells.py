@@ -11,8 +11,9 @@ task; a member with very many cells spreads over many cell keys.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import decode_utf8, encode_utf8
@@ -77,3 +78,33 @@ def snapshot(cells: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame
 
     keyed = cells.withColumn("row_key", decode_utf8(F.col("row_key")))
     return keyed.groupBy("row_key").agg(*[newest(*cell).alias(name) for name, cell in columns.items()])
+
+
+def cell_versions(cells: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """One row per row key and version with the bytes written to each of the named cells; of different values, the largest."""
+    wanted = [(F.col("family") == family) & (F.col("qualifier") == qualifier) for family, qualifier in columns.values()]
+    return cells.where(reduce(Column.__or__, wanted)).groupBy("row_key", "version").agg(
+        *(F.max(F.when(cell, F.col("value"))).alias(name) for name, cell in zip(columns, wanted)))
+
+
+def values_before(cells: DataFrame, moments: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """The rows of ``moments`` with the text that the named cells held right before each one's ``version``.
+
+    ``moments`` has ``row_key`` and ``version`` beside its own columns. Both tables are merged in order of
+    version, so each row key is passed once however many moments ask about it. Versions equal to a
+    moment's own are not before it.
+    """
+    events = cell_versions(cells, columns).withColumn("moment", F.lit(None)).unionByName(
+        moments.select("row_key", "version", F.struct(*moments.columns).alias("moment")), allowMissingColumns=True)
+    earlier = Window.partitionBy("row_key").orderBy("version").rangeBetween(Window.unboundedPreceding, -1)
+    found = events.select("moment", *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in columns))
+    return found.where("moment IS NOT NULL").select("moment.*", *(decode_utf8(F.col(name)).alias(name) for name in columns))
+
+
+def history(cells: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """Per row key and version of the named cells, the text of each from then (``valid_from``) to the next version (``valid_to``)."""
+    periods = cell_versions(cells, columns)
+    order = Window.partitionBy("row_key").orderBy("version")
+    return periods.select(
+        "row_key", F.col("version").alias("valid_from"), F.lead("version").over(order).alias("valid_to"),
+        *(decode_utf8(F.last(name, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))).alias(name) for name in columns))

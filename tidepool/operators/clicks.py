@@ -16,6 +16,7 @@ joined (adaptive execution re-plans at runtime and splits skewed keys).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -162,3 +163,43 @@ def dimension_misses(actions: DataFrame, cities: DataFrame, products: DataFrame)
 def product_click_counts(actions: DataFrame) -> DataFrame:
     """Valid clicks per click_product_id, with no dimension join."""
     return valid_clicks(actions).groupBy("click_product_id").agg(F.count(F.lit(1)).alias("click_count"))
+
+
+def click_subtotals(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
+    """Joined clicks for every choice of columns from (day, area, category), the grand total included.
+
+    Clicks are counted per full key first, so only these counts are multiplied by the choices.
+    ``all_*`` says that a column is left out of a row's group; a null beside false is an unknown value.
+    """
+    pairs = click_pair_counts(actions, ["action_date", "click_category_id"])
+    counts = (join_click_dimensions(pairs, cities, products)
+              .groupBy(F.col("action_date").alias("day"), "area", F.col("click_category_id").alias("category")).agg(F.sum("n").alias("n")))
+    left_out = [F.grouping(name).cast("boolean").alias(f"all_{plural}") for name, plural in (("day", "days"), ("area", "areas"), ("category", "categories"))]
+    totals = counts.cube("day", "area", "category").agg(*left_out, F.sum("n").alias("click_count"))
+    return totals.where(F.col("click_count").isNotNull())
+
+
+def user_summaries(actions: DataFrame, cities: DataFrame, products: DataFrame, precision: int = 12) -> DataFrame:
+    """Per (area, product_name, day): a mergeable summary (HyperLogLog) of the users who click it.
+
+    With ``precision`` 12, estimates are off by 1.6 % in the standard case and a summary takes 4 KB at most.
+    """
+    pairs = valid_clicks(actions).groupBy("action_date", "click_product_id", "city_id").agg(F.hll_sketch_agg("user_id", precision).alias("users"))
+    return (join_click_dimensions(pairs, cities, products).groupBy("area", "product_name", F.col("action_date").alias("day"))
+            .agg(F.hll_union_agg("users").alias("users")))
+
+
+def distinct_users(summaries: DataFrame) -> DataFrame:
+    """Estimated users per day, product, area and in all, from :func:`user_summaries`.
+
+    Each level merges the summaries of the one below, so a user counts once however many days they come.
+    """
+    merged, levels = summaries, [("day", ["area", "product_name", "day"]), ("product", ["area", "product_name"]), ("area", ["area"]), ("all", [])]
+    found = []
+    for level, keys in levels:
+        if level != "day":
+            # Grouping by the level's name keeps an empty table empty at the last level, too.
+            merged = merged.groupBy(F.lit(level).alias("level"), *keys).agg(F.hll_union_agg("users").alias("users"))
+        found.append(merged.select(F.lit(level).alias("level"), *(F.col(c) if c in keys else F.lit(None).cast("string").alias(c) for c in levels[0][1]),
+                                   F.hll_sketch_estimate("users").cast("double").alias("users")))
+    return reduce(DataFrame.unionAll, found)

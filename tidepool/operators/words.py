@@ -41,3 +41,17 @@ def copied_files(lines: DataFrame) -> DataFrame:
     same = ["lines", *[f"sum{i}" for i in range(len(parts))]]
     sets = files.groupBy(*same).agg(F.min("file_name").alias("copy_set"), F.count(F.lit(1)).alias("files")).where("files > 1")
     return files.join(sets, same).select("file_name", "copy_set", "files", "lines")
+
+
+def search_index(lines: DataFrame) -> DataFrame:
+    """Per word and file: ``occurrences``, ``files_with_word`` and ``weight`` (term frequency times inverse document frequency).
+
+    A line that stands in the table twice counts once.
+    """
+    lines = lines.dropDuplicates(["file_name", "line_no"])
+    files = lines.select("file_name").distinct().count()
+    postings = word_count(lines, "value", ("file_name",)).withColumnRenamed("count", "occurrences")
+    spread = postings.groupBy("word").agg(F.count(F.lit(1)).alias("files_with_word"))
+    return (postings.join(spread, "word")
+            .select("word", "file_name", "occurrences", "files_with_word",
+                    (F.col("occurrences") * F.log(F.lit(files) / F.col("files_with_word"))).alias("weight")))

@@ -96,3 +96,24 @@ def top_sessions_by_category(spark: SparkSession, tables_dir: str, categories: i
     kept = clicks.join(leaders, "category_id", "left_semi")
     return top_k_within(kept, ["category_id"], "click_count", sessions).select(
         "category_id", "session_id", "click_count", "rank")
+
+
+LOG_SCHEMA = ("user_id bigint, session_id string, page_id bigint, action_time timestamp, search_keyword string, click_category_id bigint, "
+              "click_product_id bigint, order_category_ids array<bigint>, order_product_ids array<bigint>, pay_category_ids array<bigint>, "
+              "pay_product_ids array<bigint>, city_id bigint, day string")
+
+
+def action_log_load(spark: SparkSession, tables_dir: str, output_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
+    """Load the raw action log into a clean, typed table partitioned by day of action.
+
+    Rows with an unreadable id list go to the quarantine table as they came. Both tables are replaced
+    by a repeated run.
+    """
+    output = output_path or new_work_path(spark, "action_log")
+    quarantine = quarantine_path or new_work_path(spark, "action_log_quarantine")
+    rows = ops.typed_log(read_table(spark, tables_dir, ACTIONS))
+    columns = [field.split()[0] for field in LOG_SCHEMA.split(", ")]
+    rows.where("usable").select(columns).write.mode("overwrite").partitionBy("day").parquet(output)
+    kept = ["action_date", *columns[:-1]]
+    rows.where("NOT usable").select(*(F.col(f"raw.{c}") if c in ops.LIST_COLUMNS else F.col(c) for c in kept)).write.mode("overwrite").parquet(quarantine)
+    return spark.read.schema(LOG_SCHEMA).parquet(output).select("day", *columns[:-1])

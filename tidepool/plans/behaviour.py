@@ -28,3 +28,18 @@ def products_ordered_together(spark: SparkSession, tables_dir: str) -> DataFrame
 def user_retention_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For the users first seen on each day, how many come back on each later day."""
     return ops.retention_by_day(read_table(spark, tables_dir, ACTIONS))
+
+
+def page_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long users stay on each page before their next view; rows delivered again count once."""
+    return ops.page_dwell(read_table(spark, tables_dir, ACTIONS).dropDuplicates())
+
+
+def product_set_rules(spark: SparkSession, tables_dir: str, min_orders: int = 5) -> DataFrame:
+    """Which product customers also order when an order holds two or more certain products."""
+    return ops.product_sets(read_table(spark, tables_dir, ACTIONS), min_orders)
+
+
+def product_purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every clicked product, how many users click, then order, then pay for it."""
+    return ops.purchase_funnel(read_table(spark, tables_dir, ACTIONS))

@@ -233,3 +233,19 @@ def sampled_click_estimate_by_area(spark: SparkSession, tables_dir: str, fractio
     sample = actions.sample(withReplacement=False, fraction=fraction, seed=seed)
     counts = ops.area_product_click_counts(sample, cities, products)
     return counts.groupBy("area").agg((F.sum("click_count") / F.lit(float(fraction))).alias("est_clicks"))
+
+
+def clicks_with_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined clicks by day, area and category with every subtotal and the grand total in one table."""
+    return ops.click_subtotals(*_tables(spark, tables_dir))
+
+
+def distinct_users_rollup(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """How many different users click each product per area and day, with totals that count nobody twice.
+
+    The summaries of the days are written as a table; the totals merge these, so further days need no
+    second pass over the earlier ones.
+    """
+    path = output_path or new_work_path(spark, "user_summaries")
+    ops.user_summaries(*_tables(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    return ops.distinct_users(spark.read.parquet(path))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.text import encode_utf8
 from tidepool.operators import cells
 from tidepool.session import new_work_path
 from tidepool.sources.tables import read_table
@@ -52,3 +53,22 @@ def member_cells_compact(spark: SparkSession, tables_dir: str, output_path: str
 def member_update_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells whose newest version holds different values, with each value: the traces of writes that raced."""
     return cells.conflicting_values(read_table(spark, tables_dir, "member_cells"))
+
+
+def member_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which age, city and level held from when to when, for every member."""
+    return cells.history(read_table(spark, tables_dir, "member_cells"), SNAPSHOT_COLUMNS)
+
+
+def member_updates_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member update with the age and city that the store held just before it.
+
+    Earlier updates count as part of the store.
+    """
+    updates = read_table(spark, tables_dir, "member_updates")
+    version = F.unix_millis(F.col("update_time"))
+    store = read_table(spark, tables_dir, "member_cells").select(*cells.CELL_COLUMNS).unionByName(
+        cells.rows_to_cells(updates, "rowkey", "address", ["age", "city"], version))
+    moments = updates.select(encode_utf8(F.col("rowkey")).alias("row_key"), version.alias("version"), "rowkey", "update_time", "age", "city")
+    before = cells.values_before(store, moments, {"old_age": ("address", "age"), "old_city": ("address", "city")})
+    return before.drop("row_key", "version")

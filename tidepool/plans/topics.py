@@ -17,3 +17,8 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records left to read per consumer group and partition of the topics it reads."""
     return topics.consumer_lag(read_table(spark, tables_dir, "topic_records"),
                                read_table(spark, tables_dir, "consumer_offsets"))
+
+
+def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offset ranges that are missing from each topic partition, with the times around them."""
+    return topics.offset_gaps(read_table(spark, tables_dir, "topic_records"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.operators.words import copied_files
+from tidepool.operators.words import copied_files, search_index
 from tidepool.operators.words import top_words as top_words_of
 from tidepool.operators.words import word_count
 from tidepool.sources.files import read_text_lines
@@ -25,3 +25,8 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
 def copied_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text files that landed more than once under different names, since their words are counted again."""
     return copied_files(read_table(spark, tables_dir, "text_lines"))
+
+
+def text_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each word, the files that hold it, weighted by how well the word tells files apart."""
+    return search_index(read_table(spark, tables_dir, "text_lines"))
