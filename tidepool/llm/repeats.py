@@ -55,22 +55,23 @@ def _segment_rows(kind: str, window: int, anchor: int, anchors_only: bool) -> Ca
     return run
 
 
-def _window_rows(kind: str, window: int, anchor: int, split: np.ndarray) -> Callable:
-    """Each window of the segments at the anchors ``split`` as a segment of its own, keyed by its units."""
+def _window_rows(kind: str, window: int) -> Callable:
+    """Each window of the wanted segments as a segment of its own, keyed by its units."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, part = batch.column(0).to_numpy(), batch.column(1)
-            for row, end, data, bounds in text_steps(batch.column(2)):
+            doc, part, wanted = batch.column("doc").to_numpy(), batch.column("part"), batch.column("wanted")
+            edges = wanted.offsets.to_numpy() - wanted.offsets[0].as_py()
+            begin, count = (x.to_numpy().astype(np.int64) for x in wanted.flatten().flatten())
+            for row, end, data, bounds in text_steps(batch.column("text")):
                 codes, unit_bounds = text_codes(kind, data, bounds)
-                x = units.segments(codes, unit_bounds, window, anchor)
-                x = {name: column[np.isin(x["anchor"], split)] for name, column in x.items()}
-                of = np.repeat(np.arange(len(x["n"])), x["n"])
-                start = x["start"][of] + np.arange(len(of)) - np.repeat(np.cumsum(x["n"]) - x["n"], x["n"])
-                key, content = (units.run_codes(codes, unit_bounds[x["row"][of]] + start, window, seed) for seed in (units.LEFT, units.RIGHT))
-                at = x["row"][of] + row
+                pick = slice(edges[row], edges[end])
+                first, n = begin[pick], count[pick]
+                of = np.repeat(np.repeat(np.arange(end - row), np.diff(edges[row:end + 1])), n)
+                start = np.repeat(first - np.cumsum(n) + n, n) + np.arange(len(of))
+                key, content = (units.run_codes(codes, unit_bounds[of] + start, window, seed) for seed in (units.LEFT, units.RIGHT))
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": key.view(np.int64), "content": content.view(np.int64), "doc": doc[at], "part": part.take(pa.array(at)),
-                    "start": start.astype(np.int32), "n": np.ones(len(at), np.int32)})
+                    "anchor": key.view(np.int64), "content": content.view(np.int64), "doc": doc[of + row], "part": part.take(pa.array(of + row)),
+                    "start": start.astype(np.int32), "n": np.ones(len(of), np.int32)})
     return run
 
 
@@ -168,22 +169,19 @@ def covered_ranges(docs: DataFrame, kind: str, window: int, anchor: int, index:
     texts = keyed_texts(docs)
     rows = lambda only, schema: texts.mapInArrow(_segment_rows(kind, window, anchor, only), schema)
     counts = rows(True, "anchor long, doc long").groupBy("anchor")
-    if across:
-        shared = counts.agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("*").alias("places")).where("low < high")
-    else:
-        shared = counts.agg(F.count("*").alias("places")).where("places > 1")
-    shared = materialize(shared.select("anchor", "places"), "shared-anchors")
-    occurrences = materialize(rows(False, SEGMENTS).join(shared.select("anchor").hint("shuffle_hash"), "anchor"), "shared-segments")
-    frequent = shared.where(F.col("places") > MOST_SEGMENTS).select("anchor")
-    split = [] if frequent.isEmpty() else [row["anchor"] for row in (
-        occurrences.join(frequent, "anchor", "left_semi").select("anchor", "content").distinct()
-        .groupBy("anchor").count().where(F.col("count") > MOST_SEGMENTS).collect())]
+    shared = (counts.agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high") if across
+              else counts.agg(F.count("*").alias("places")).where("places > 1"))
+    shared = materialize(shared.select("anchor"), "shared-anchors")
+    occurrences = materialize(rows(False, SEGMENTS).join(shared.hint("shuffle_hash"), "anchor"), "shared-segments")
+    firsts = materialize(occurrences.groupBy("anchor", "content")
+                         .agg(F.min(F.struct("doc", "start", "part", "n")).alias("first"), F.count("*").alias("copies"))
+                         .select("anchor", "content", "first.*", "copies"), "different-segments")
+    # Copies are counted once here, so only anchors with truly many surroundings are crowded.
+    crowded = materialize(firsts.groupBy("anchor").count().where(F.col("count") > MOST_SEGMENTS).select("anchor"), "crowded-anchors")
+    split = not crowded.isEmpty()
     if split:
-        occurrences = occurrences.join(F.broadcast(spark.createDataFrame([(a,) for a in split], "anchor long")), "anchor", "left_anti")
-
-    firsts = (occurrences.groupBy("anchor", "content")
-              .agg(F.min(F.struct("doc", "start", "part", "n")).alias("first"), F.count("*").alias("copies"))
-              .select("anchor", "content", "first.*", "copies"))
+        segments = occurrences.join(crowded, "anchor", "left_semi")
+        occurrences, firsts = (x.join(crowded, "anchor", "left_anti") for x in (occurrences, firsts))
     wanted = firsts.groupBy("doc", "part").agg(
         F.collect_list(F.struct("anchor", "content", "start", "n", "copies")).alias("wanted"))
     unit_type = "uint8" if kind == "bytes" else "uint64"
@@ -193,7 +191,9 @@ def covered_ranges(docs: DataFrame, kind: str, window: int, anchor: int, index:
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_searched(index, unit_type, window), FINDINGS), "segment-findings")
     if split:
-        windows = materialize(texts.mapInArrow(_window_rows(kind, window, anchor, np.array(split, np.int64)), SEGMENTS), "split-windows")
+        places = segments.distinct().groupBy("doc", "part").agg(F.collect_list(F.struct("start", "n")).alias("wanted"))
+        windows = materialize(texts.join(places, ["doc", "part"]).select("doc", "part", "text", "wanted")
+                              .mapInArrow(_window_rows(kind, window), SEGMENTS), "split-windows")
         # Equal windows have equal keys, so no index is needed: ``whole`` decides over each occurrence.
         repeated = (windows.groupBy("anchor", "content").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("copies"))
                     .where("copies > 1").select("anchor", "content", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start"),
