@@ -6,7 +6,8 @@ two; no n-gram is stored as text. The filter is as large as its entries need, so
 n-gram is in it. A small filter is broadcast. A larger one stays a table of blocks: each distinct
 n-gram of the texts is looked up in its block, and the scores come from joins.
 Beside this model, exact word counts over the whole training corpus give each document's
-unigram score; they stay distributed and are joined.
+unigram score. The most frequent words, a fixed number, are sent to every executor; all others
+stay distributed and are joined.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ ENTRY_BITS = 9
 BLOCK_WORDS = 1 << 14
 BLOCK_ENTRIES = BLOCK_WORDS * 64 // ENTRY_BITS
 MOST_LEVELS = 40
+# Frequent words whose counts are sent to every executor, 16 bytes each.
+FREQUENT_WORDS = 1 << 20
 WORDS = "code long, doc long, part binary, times int"
 GRAMS = f"{WORDS}, token long"
 LOWER = np.arange(256, dtype=np.uint8)
@@ -234,6 +237,54 @@ def _document_grams(pairs: bool) -> Callable:
     return run
 
 
+def _rare_tokens(frequent) -> Callable:
+    """The distinct tokens of each text that are not ``frequent``, and its end."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = frequent.value[0]
+        for batch in _document_grams(False)(batches):
+            code = batch.column("code").to_numpy()
+            yield batch.filter(pa.array((codes[np.searchsorted(codes[:-1], code)] != code) | (code == int(END))))
+    return run
+
+
+def _frequent_sums(frequent, whole: int) -> Callable:
+    """Tokens of each text, those that are frequent, and their part of the unigram score."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, chances = frequent.value
+        for batch in batches:
+            sums = [np.zeros((3, 0))]
+            for _, _, data, bounds in text_steps(batch.column("text")):
+                tokens, edges = token_codes(data, bounds)
+                tokens = tokens.view(np.int64)
+                at = np.searchsorted(codes[:-1], tokens)
+                found = codes[at] == tokens
+                sums.append(np.stack([np.add.reduceat(x, edges[:-1]) for x in (np.ones(len(tokens)), found, np.where(found, chances[at], 0.0))]))
+            total, known, base = np.concatenate(sums, 1)
+            yield pa.RecordBatch.from_pydict({"doc": batch.column("doc"), "part": batch.column("part"), "n_tokens": total.astype(np.int64),
+                                              "frequent": known.astype(np.int64), "frequent_score": base})
+    return run
+
+
+def exact_scores(texts: DataFrame, words: DataFrame, whole: int) -> DataFrame:
+    """``doc, part, n_tokens, n_known, base_score`` of every text from exact word counts (``code, n``).
+
+    Most tokens are frequent words, which each task adds up itself; only the others are shuffled.
+    """
+    top = words.orderBy(F.desc("n"), "code").limit(FREQUENT_WORDS).toArrow().sort_by("code")
+    codes, counts = top["code"].to_numpy(), top["n"].to_numpy()
+    frequent = texts.sparkSession.sparkContext.broadcast((np.r_[codes, codes[-1:] if len(codes) else 0], np.log10((np.r_[counts, 0] + 1) / whole)))
+    known = F.coalesce("n", F.lit(0))
+    # Each row has one end token, so their number tells how often an equal row was added up.
+    end = F.col("code") == int(END)
+    rows = F.sum(F.when(end, F.col("times")).otherwise(0))
+    rare = (texts.mapInArrow(_rare_tokens(frequent), WORDS).join(words.hint("shuffle_hash"), "code", "left").groupBy("doc", "part")
+            .agg((F.sum(F.when(~end & (known > 0), F.col("times")).otherwise(0)) / rows).cast("long").alias("rare"),
+                 (F.sum(F.when(~end, F.col("times") * F.log10((known + 1) / F.lit(float(whole)))).otherwise(0.0)) / rows).alias("rare_score")))
+    sums = texts.mapInArrow(_frequent_sums(frequent, whole), "doc long, part binary, n_tokens long, frequent long, frequent_score double")
+    return (sums.distinct().join(rare, ["doc", "part"])
+            .select("doc", "part", "n_tokens", (F.col("frequent") + F.col("rare")).alias("n_known"), (F.col("frequent_score") + F.col("rare_score")).alias("base_score")))
+
+
 def score_texts(docs: DataFrame, learn_from: Column, megabytes: int = 128) -> DataFrame:
     """Score whole texts under a model learned from the documents that ``learn_from`` admits.
 
@@ -259,13 +310,6 @@ def score_texts(docs: DataFrame, learn_from: Column, megabytes: int = 128) -> Da
     else:
         scores = scores_by_joins(texts, table, blocks, whole)
 
-    known = F.coalesce("n", F.lit(0))
-    # Each row has one end token, so their number tells how often an equal row was added up.
-    rows = F.sum(F.when(F.col("code") == int(END), F.col("times")).otherwise(0))
-    exact = (texts.mapInArrow(_document_grams(False), WORDS)
-             .join(words.hint("shuffle_hash"), "code", "left")
-             .groupBy("doc", "part").agg((F.sum("times") / rows).cast("long").alias("n_tokens"),
-                                         (F.sum(F.when(known > 0, F.col("times")).otherwise(0)) / rows).cast("long").alias("n_known"),
-                                         (F.sum(F.col("times") * F.log10((known + 1) / F.lit(float(whole)))) / rows).alias("base_score")))
+    exact = exact_scores(texts, words, whole)
     return (scores.join(exact, ["doc", "part"])
             .select(plain_id().alias("doc_id"), "n_tokens", "n_known", F.lit(sizes["tokens"]).cast("long").alias("train_tokens"), "base_score", "score"))
