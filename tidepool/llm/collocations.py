@@ -25,8 +25,8 @@ from tidepool.llm import units
 from tidepool.llm.common import materialize, text_steps
 from tidepool.session import ship_package
 
-# 16 MB of bits are sent to every executor, whatever the input.
-TABLE_BITS = 1 << 27
+# Bits for each known phrase, and in all: at most 16 MB are sent to every executor, whatever the input.
+PHRASE_BITS, TABLE_BITS = 64, 1 << 27
 SAMPLED = 4  # one text of so many
 UNKNOWN_LANGUAGE = "und"
 
@@ -132,11 +132,16 @@ def _spelled(longest: int, frequent) -> Callable:
     return run
 
 
-def bit_table(codes: DataFrame) -> bytes:
-    """One bit for each ``code``: ``TABLE_BITS`` in all, however many there are."""
-    bit = F.shiftrightunsigned("code", 64 - TABLE_BITS.bit_length() + 1) + 1
+def table_size(phrases: int) -> int:
+    """A power of two: enough bits for so many phrases, within ``TABLE_BITS``."""
+    return min(TABLE_BITS, 1 << max(15, (phrases * PHRASE_BITS).bit_length()))
+
+
+def bit_table(codes: DataFrame, size: int) -> bytes:
+    """``size`` bits, with one set for each ``code``."""
+    bit = F.shiftrightunsigned("code", 65 - size.bit_length()) + 1
     parts = codes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    table = np.zeros(TABLE_BITS // 8, np.uint8)
+    table = np.zeros(size // 8, np.uint8)
     for part, bits in parts.toLocalIterator():
         table[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
     return table.tobytes()
@@ -145,15 +150,19 @@ def bit_table(codes: DataFrame) -> bytes:
 def frequent_phrases(texts: DataFrame, least: int, longest: int, proposed: DataFrame | None = None) -> DataFrame:
     """``code, words`` of all phrases found ``least`` times or more, and of some more whose hashes collide."""
     share = texts.sparkSession.sparkContext.broadcast
-    known, before = share(bit_table(proposed) if proposed else bytes(TABLE_BITS // 8)), None
-    found = None
+    size = table_size(proposed.count()) if proposed else 0
+    # Without proposals, an empty table lets the first pass count single words only.
+    known, before, found = share(bit_table(proposed, size) if proposed else bytes(1)), None, None
     while True:
         counts = texts.mapInArrow(_sieved(longest, known, before), "code long, words int").groupBy("code", "words").count()
         new = materialize(counts.where(F.col("count") >= least).select("code", "words"), "frequent-phrases")
-        found = found.unionAll(new) if found else new
+        found, size = found.unionAll(new) if found else new, size or table_size(4 * new.count())
         # The longest phrases open the way to no others.
-        table = bit_table((found.unionAll(proposed) if proposed else found).where(F.col("words") < longest))
+        table = bit_table((found.unionAll(proposed) if proposed else found).where(F.col("words") < longest), size)
+        if before:
+            before.destroy()
         if table == known.value:
+            known.destroy()
             return found
         known, before = share(table), known
 
@@ -198,7 +207,8 @@ def mine_collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: i
     chosen = lambda rows: rows.select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), F.coalesce("text", F.lit("")).alias("text"))
     sample = chosen(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0))
     proposed, texts = frequent_phrases(sample, max(2, least // (2 * SAMPLED)), longest - 1), chosen(docs)
-    frequent = docs.sparkSession.sparkContext.broadcast(bit_table(frequent_phrases(texts, least, longest, proposed)))
+    found = frequent_phrases(texts, least, longest, proposed)
+    frequent = docs.sparkSession.sparkContext.broadcast(bit_table(found, table_size(found.count())))
     counts = materialize(texts.mapInArrow(_spelled(longest, frequent), "lang string, phrase string, n long")
                          .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == "")), "phrase-counts")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
