@@ -51,7 +51,7 @@ def emails(text: str) -> list[tuple[int, int]]:
 def strict_spans(text: str) -> list[tuple[str, int, int]]:
     found = [("email", *span) for span in emails(text)]
     if DIGIT.search(text):
-        found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))]
         for kind, pattern, low, high in (("card", CARD, 14, 19), ("phone", PHONE, 10, 15)):
             for m in pattern.finditer(text):
                 digits = "".join(DIGIT.findall(m[0])) if m.end() - m.start() < 400 or kind == "phone" else ""

@@ -25,8 +25,8 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']? *[:=]
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-IDENTIFIER = re.compile(r"""(?ai:\b(?:user(?:name)?|login|account|client_?id|access_?id|key_?id)["']? {0,9}[:=] {0,9}["']?[A-Za-z0-9._@-]{3,64})""")
-ENDPOINT = re.compile(r"(?:https?|s3|ftp|ssh|jdbc:\w{2,20}|postgres|mysql|mongodb|redis|amqp)://[^\s\"'<>]{3,300}")
+IDENTIFIER = re.compile(r"""(?ai:\b(?:user(?:name)?|login|account|client_?id|access_?id|key_?id)["']? {0,9}[:=] {0,9}["']?[A-Za-z0-9._@-]{3,}+)""")
+ENDPOINT = re.compile(r"(?:https?|s3|ftp|ssh|jdbc:\w{2,20}|postgres|mysql|mongodb|redis|amqp)://[^\s\"'<>]{3,}+")
 # The run is possessive and entered only at its start, so its length costs no second look.
 WEAK = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])")
 PARAGRAPH = re.compile(r"\n[ \t]*\n")
@@ -48,23 +48,24 @@ def random_looking(word: str) -> bool:
 
 def linked_parts(text: str, strict: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """Weak secrets with an identifier or endpoint in reach, and these partners."""
-    partners = sorted([(*m.span(), "linked_endpoint") for m in ENDPOINT.finditer(text)]
-                      + [(*m.span(), "linked_id") for m in IDENTIFIER.finditer(text)]
-                      + [(start, end, "access") for kind, start, end in strict if kind == "access"])
-    if not partners:
+    partners = {"linked_endpoint": [m.span() for m in ENDPOINT.finditer(text)], "linked_id": [m.span() for m in IDENTIFIER.finditer(text)],
+                "access": [(start, end) for kind, start, end in strict if kind == "access"]}
+    if not any(partners.values()):
         return []
     taken = sorted((start, end) for _, start, end in strict)
     breaks = [m.start() for m in PARAGRAPH.finditer(text)]
-    starts, found = [p[0] for p in partners], set()
-    longest = max(end - start for start, end, _ in partners)
+    # Intervals of one kind never overlap, so their starts and their ends are both in order.
+    edges = {kind: ([a for a, _ in spans], [b for _, b in spans]) for kind, spans in partners.items()}
+    found = set()
     for match in WEAK.finditer(text):
         start, end = match.span()
         place = bisect_left(taken, (end, -1))
         if place and taken[place - 1][1] > start or not random_looking(match[0]):
             continue
         scope = bisect_right(breaks, start)
-        near = partners[bisect_left(starts, start - REACH - longest):bisect_right(starts, end + REACH)]
-        joined = [p for p in near if p[1] >= start - REACH and (p[1] <= start or p[0] >= end) and bisect_right(breaks, p[0]) == scope]
+        joined = [(a, b, kind) for kind, (starts, ends) in edges.items()
+                  for a, b in partners[kind][bisect_left(ends, start - REACH):bisect_right(starts, end + REACH)]
+                  if (b <= start or a >= end) and bisect_right(breaks, a) == scope]
         if joined:
             found.add(("linked_secret", start, end))
             found.update((kind, a, b) for a, b, kind in joined if kind != "access")
