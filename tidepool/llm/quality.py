@@ -1,7 +1,8 @@
 """Text quality by distance from a language's usual character and word distributions.
 
 Each document gets a histogram of character classes and one of the most common words, with all
-other words as one more class. The reference of a language is the sum of its documents' histograms. A document whose
+other words as one more class. The reference of a language is the mean of its documents' shares, so a long text counts
+no more than a short one; texts that fail the simple rules are left out. A document whose
 Jensen-Shannon distance from the reference is large is not ordinary prose: a table, a code
 dump, a keyword list. Everything runs as column expressions.
 """
@@ -75,7 +76,8 @@ def divergence(counts: Column, reference: Column) -> Column:
 def quality_features(docs: DataFrame) -> DataFrame:
     """Counts and histograms of every text, one row per input row."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    table = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), text.alias("text"))
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    table = docs.select("doc_id", lang.alias("lang"), text.alias("text"))
     table = table.withColumn("words", F.array_remove(F.split("text", f"{GAPS}+"), ""))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{GAPS[1:]}"))
     removed = {name: F.length("text") - F.length(F.regexp_replace("text", f"{pattern}+", "")) for name, pattern in CLASSES.items()}
@@ -99,17 +101,19 @@ def score_quality(docs: DataFrame) -> DataFrame:
     char_distance, word_distance, kept``, one row per input row. Texts under 50 words, or with
     more than half their words in repeated three-word windows, fail. The distances decide only
     over texts of ``LEAST_CHARS`` characters and ``LEAST_WORDS`` words. Null and empty
-    texts have no words and fail; a null language is one of its own. Other columns are ignored.
+    texts have no words and fail; a null or missing language is one of its own. Other columns are ignored.
     """
     features = materialize(quality_features(docs), "quality-features")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     features = features.withColumn("base_failed", failed)
-    sums = lambda name, size: F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(size))).alias(f"{name}_reference")
-    references = features.groupBy("lang").agg(sums("chars", len(CLASSES) + 1), sums("common", len(COMMON) + 1))
     size = lambda name: F.aggregate(name, F.lit(0.0), lambda a, b: a + b)
+    shares = lambda name: F.transform(name, lambda n: n / size(name)).alias(name)
+    sums = lambda name, size: F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(size))).alias(f"{name}_reference")
+    references = (features.where("NOT base_failed").select("lang", shares("chars"), shares("common"))
+                  .groupBy("lang").agg(sums("chars", len(CLASSES) + 1), sums("common", len(COMMON) + 1)))
     distance = lambda name, least: F.when(size(name) >= least, divergence(F.col(name), F.col(f"{name}_reference")))
     near = lambda name, farthest: F.coalesce(F.col(name) <= farthest, F.lit(True))
-    return (features.join(references, "lang")
+    return (features.join(references, "lang", "left")
             .withColumn("char_distance", distance("chars", LEAST_CHARS)).withColumn("word_distance", distance("common", LEAST_WORDS))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "char_distance", "word_distance",
                     (~F.col("base_failed") & near("char_distance", FARTHEST_CHARS) & near("word_distance", F.sqrt(FARTHEST_WORDS**2 + WORD_SCATTER / F.col("n_words")))).alias("kept")))
