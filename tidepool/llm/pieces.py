@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,8 @@ class PieceMachine:
         self.outputs = [b"" if special[i] else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
         for value, i in self.bytes.items():
             self.outputs[i] = bytes([value])
+        self.sizes = np.array(list(map(len, self.outputs)), np.int64)
+        self.begins, self.letters = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(self.outputs), np.uint8)
         # Texts may be cut wherever no piece can span the cut: between letters and all else, where
         # "letters" leaves out those that some piece joins to another kind of character.
         letter, other = r"[^\W\d_]", rf"[\W\d_](?<!{SPACE})"
@@ -106,23 +109,25 @@ class PieceMachine:
         """Piece ids of a text."""
         if not text:
             return np.zeros(0, np.int32)
-        ids: list[int] = []
         known = self.known
-        for fragment in self.fragments.findall(SPACE + text.replace(" ", SPACE)):
-            found = known.get(fragment)
-            if found is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                found = self.path(fragment)
-                if len(fragment) < 40:
-                    known[fragment] = found
-            ids += found
-        return np.array(ids, np.int32)
+        fragments = self.fragments.findall(SPACE + text.replace(" ", SPACE))
+        found = list(map(known.get, fragments))
+        if None in found:
+            for i, (fragment, ids) in enumerate(zip(fragments, found)):
+                if ids is None:
+                    ids = found[i] = known.get(fragment) or self.path(fragment)
+                    if len(fragment) < 40:
+                        if len(known) >= REMEMBERED:
+                            known.clear()
+                        known[fragment] = ids
+        return np.fromiter(chain.from_iterable(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text behind piece ids; invalid bytes become U+FFFD."""
-        text = b"".join(map(self.outputs.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text.removeprefix(" ")
+        sizes = self.sizes[ids]
+        stops = np.cumsum(sizes)
+        text = self.letters[np.repeat(self.begins[ids] - stops + sizes, sizes) + np.arange(stops[-1] if len(ids) else 0)]
+        return text.tobytes().decode("utf-8", "replace").removeprefix(" ")
 
 
 def _machine(model_name: str, machines: dict[str, PieceMachine] = {}) -> PieceMachine:
