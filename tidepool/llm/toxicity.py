@@ -1,14 +1,16 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Two machines are composed. The first reads a word's letters through a trie of stems and turns
-it into a class (insult, threat, target, negation, reported speech) with a weight. The second
-reads the classes of one clause and adds the arcs' weights: an insult aimed at a target weighs
-more, a denied or reported one less, and a threat counts only with a target. A document's
-score combines its clauses. What a clause says about a text fades as the text gets longer, for
-in a long text any word turns up by chance.
+Three transducers are composed. The first reads a word's letters through a trie of stems and
+writes its class (insult, threat, target, first person, negation, reported speech) with a weight. The
+second reads the classes in order and lowers the weight of what is denied ("not an idiot") or only
+reported ("he said"). The third holds the patterns: an insult beside its target or beside another
+insult, and a threat against the person spoken to. Its best path gives the clause's weight. A word
+outside every pattern ("a stupid mistake", "to kill time") weighs too little to decide alone.
+A document's score combines its clauses. What a clause says about a text fades as the text gets
+longer, for in a long text any word turns up by chance.
 
 Insult stems and their weights are learned from labelled documents. A few insults are known without
-labels; they count in full only beside a target, and never decide alone ("a stupid mistake").
+labels; outside a pattern they do not even add up.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from tidepool.session import ship_package
 
 # Words of the fixed classes, in English, German, French and Spanish.
 TARGETS = ("you your they them he she him her du dich ihr euch sie tu toi vous ils elle tú te vosotros ellos usted").split()
+# Targets that may stand before the verb, as in "te voy a matar".
+OBJECTS = "dich euch te vous os".split()
+FIRST_PERSONS = "i i'll we we'll ich wir je nous yo voy vamos".split()
 NEGATIONS = "not never no isn't aren't nicht kein keine nie pas jamais aucun nunca ningún".split()
 REPORTS = ("said says wrote claims claimed quoted called sagte schrieb behauptet dit écrit affirme dijo escribió afirma").split()
 THREATS = ("kill hurt destroy punch shoot stab töten umbringen verprügeln tuer frapper détruire matar golpear destruir").split()
@@ -35,16 +40,39 @@ THREATS = ("kill hurt destroy punch shoot stab töten umbringen verprügeln tuer
 # Insults known without labels, and their log odds.
 INSULTS = "idiot moron imbecile loser scum stupid worthless pathetic disgusting dumbass".split()
 KNOWN_INSULT = 4.0
-# Weight of known insults without a target; clauses of no more than this do not add up.
-LONE_INSULT = 1.0
+# Most that an insult outside every pattern weighs: a known one, and one learned from labels.
+LONE_INSULT, LONE_LEARNED = 1.0, 2.5
+# Weight of a threat by the speaker, of any other threat, and of an insult's target.
+THREATENED, LONE_THREAT, AIMED = 3.5, 1.0, 0.5
+# Shares of a word's weight that are left if it is denied or reported.
+DENIED, REPORTED = 0.25, 0.5
+# Other words that may stand between two parts of a pattern, or between a negation and its word.
+GAP = 3
 # Words of a text up to which clauses count in full.
 FULL_WORDS = 500
-
-# Weights of the clause machine's arcs, in natural-log odds.
-AIMED, DENIED, REPORTED, THREATENED = 0.5, -1.0, -1.0, 3.0
-# Log odds of a clause without any pattern, and of a word that starts one.
+# Log odds of a text without any pattern.
 PRIOR = -2.2
 
+# The pattern machine: (state, class) -> next states and what the arc adds. "lone" and "full" stand for the
+# weight of the insult read. States in OWED must meet a target within GAP words, or their path ends.
+ARCS: dict[tuple[str, str], tuple[tuple[str, str | float], ...]] = {
+    ("start", "target"): (("target", 0.0),),
+    ("start", "first"): (("speaker", 0.0),),
+    ("start", "insult"): (("insult", "lone"), ("insult owed", "full")),
+    ("start", "threat"): (("threat owed", LONE_THREAT),),
+    ("target", "insult"): (("insult", "full"),),
+    ("insult", "insult"): (("insult", "more"),),
+    ("insult owed", "target"): (("target", 0.0),),
+    ("speaker", "threat"): (("threat owed", THREATENED),),
+    ("speaker", "object"): (("speaker to target", 0.0),),
+    ("speaker to target", "threat"): (("start", THREATENED),),
+    ("speaker to target", "insult"): (("insult", "full"),),
+    ("threat owed", "target"): (("target", 0.0),),
+}
+OWED = ("insult owed", "threat owed")
+# Whatever a target does, an object does too.
+ARCS = {(state, "object"): arcs for (state, kind), arcs in ARCS.items() if kind == "target"} | ARCS
+
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 # A stem is kept if at least this share of the documents that have it are toxic.
@@ -96,46 +124,61 @@ def learn_stems(sample: DataFrame, most: int = 5000) -> dict[str, float]:
 
 
 class ToxicGrammar:
-    """The letter machine (stems to classes) composed with the clause machine."""
+    """The letter machine (stems to classes), the scope machine and the pattern machine."""
 
     def __init__(self, stems: dict[str, float]):
         self.stems = stems
         self.heads = {stem[:4] for stem in stems} | {word[:4] for word in THREATS + INSULTS}
         self.classes = {word: kind for kind, words in
-                        (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS), ("threat", THREATS)) for word in words}
+                        (("target", TARGETS), ("object", OBJECTS), ("first", FIRST_PERSONS), ("negation", NEGATIONS), ("report", REPORTS), ("threat", THREATS))
+                        for word in words}
 
     def insult(self, word: str) -> float:
         """Weight of the strongest path of a word's letters through the stem trie; 0 if none ends."""
         get = self.stems.get
         return max(get(word + WORD_END, 0.0), *(get(word[:n], 0.0) for n in STEM_LENGTHS if len(word) >= n), 0.0)
 
+    def read(self, word: str) -> tuple[str, float, float]:
+        """Class of a word, its weight inside a pattern, and outside."""
+        learned = self.insult(word) if word[:4] in self.heads else 0.0
+        if learned:
+            return "insult", learned, min(learned, LONE_LEARNED)
+        if word in INSULTS:
+            return "insult", KNOWN_INSULT, LONE_INSULT
+        return self.classes.get(word, ""), 1.0, 1.0
+
+    @staticmethod
+    def scoped(marks: list[tuple[str, float, float]]) -> Iterator[tuple[str, float, float, float]]:
+        """Each mark with the share of its weight that negation and reported speech before it leave."""
+        denied, reported = 0, False
+        for kind, full, lone in marks:
+            yield kind, full, lone, (DENIED if denied else 1.0) * (REPORTED if reported else 1.0)
+            denied = GAP if kind == "negation" else max(0, denied - 1)
+            reported |= kind == "report"
+
     def clause(self, text: str) -> float:
-        """Log odds of the clause: the best path through the clause machine.
-
-        States are the sets of modifiers seen so far; the machine is deterministic, so its one
-        path is the best.
-        """
-        total, known, target, threat, modifiers = 0.0, 0, False, False, 0.0
-        seen = set()
-        for word in WORD.findall(text):
-            kind = self.classes.get(word)
-            weight = self.insult(word)
-            if weight:
-                total += weight
-            elif word in INSULTS:
-                known += 1
-            elif kind == "target":
-                target = True
-            elif kind == "threat":
-                threat = True
-            elif kind in ("negation", "report") and kind not in seen:
-                seen.add(kind)
-                modifiers += DENIED if kind == "negation" else REPORTED
-        if threat and target:
-            total += THREATENED
-        if known:
-            total += KNOWN_INSULT * known if target else LONE_INSULT
-        return total + AIMED * target + modifiers if total else 0.0
+        """Log odds of the clause: the best path through the pattern machine."""
+        marks = [self.read(word) for word in WORD.findall(text)]
+        if not any(kind in ("insult", "threat") for kind, _, _ in marks):
+            return 0.0
+        # Best weight per state and number of words read over since it was entered.
+        best = {("start", 0): 0.0}
+        for kind, full, lone, share in self.scoped(marks):
+            # Further insults of a pile weigh in full only if labels back them.
+            adds = {"full": full + AIMED, "lone": lone, "more": full if lone > LONE_INSULT else 0.0}
+            after: dict[tuple[str, int], float] = {}
+            for (state, age), total in best.items():
+                steps = []
+                if state != "start" and age < GAP:
+                    steps.append(((state, age + 1), total))
+                elif state not in OWED:
+                    steps.append((("start", 0), total))
+                arcs = ARCS.get((state, kind), ()) + (ARCS.get(("start", kind), ()) if state not in ("start", *OWED) else ())
+                steps += [((then, 0), total + share * adds.get(add, add)) for then, add in arcs]
+                for place, weight in steps:
+                    after[place] = max(weight, after.get(place, weight))
+            best = after
+        return max(total for (state, _), total in best.items() if state not in OWED)
 
     def score(self, text: str) -> tuple[float, int, str | None]:
         """Probability that the text is toxic, the number of matched clauses, and the worst one."""
