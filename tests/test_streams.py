@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import random
 
 import pytest
 
@@ -111,6 +112,38 @@ def test_click_pair_counts_continue_after_restart(spark, workdir):
     assert got == {(5, 1): 3, (5, None): 1}
 
 
+def test_compacted_pair_counts_equal_all_updates(spark, workdir):
+    src, out, ckpt = (os.path.join(workdir, n) for n in ("records", "out", "ckpt"))
+    for part in range(3):
+        # Made-up clicks: city 1 is in every part, the other cities in one each.
+        rows = [("visit_actions", 0, 10 * part + i, f'{{"city_id":{city},"click_product_id":5}}', i) for i, city in enumerate((1, part + 2))]
+        records(spark, rows).write.parquet(os.path.join(src, f"part{part}"))
+        stream = read_topic_stream(spark, ["visit_actions"], path=os.path.join(src, "*"))
+        finish(topics.start_click_pair_counts(stream, out, ckpt, trigger=ONCE, compact_every=2))
+    totals = lambda: {r.city_id: r.n for r in topics.current_pair_counts(spark, out).collect()}
+    assert totals() == {1: 3, 2: 1, 3: 1, 4: 1}
+    assert os.listdir(os.path.join(out, "_compacted")) == ["before=2"]
+    # Batches before the table are not read again: a total altered for the test in one of them changes nothing.
+    spark.createDataFrame([(5, 2, 77)], "click_product_id long, city_id long, n long").write.mode("overwrite").parquet(os.path.join(out, "batch_id=0"))
+    # A batch that is replayed finds its table listed; a table left by a crash is not listed and not read.
+    topics.compact_pair_counts(spark, out, 2)
+    spark.createDataFrame([(5, 1, 99)], "click_product_id long, city_id long, n long").write.parquet(os.path.join(out, "_compacted", "before=9"))
+    assert totals() == {1: 3, 2: 1, 3: 1, 4: 1}
+
+
+@pytest.mark.parametrize("block", [1, 3, 4096])
+def test_consumer_lag_by_brute_force(spark, block):
+    rng = random.Random(block)
+    offsets = {p: sorted(rng.sample(range(5, 60), 25)) for p in range(3)}
+    recs = records(spark, [("t", p, o, "x", o) for p, own in offsets.items() for o in own])
+    stored = {(f"g{g}", p): rng.choice([0, 5, rng.randrange(70), 60, 1000]) for g in range(12) for p in range(3) if rng.random() < 0.8}
+    commits = spark.createDataFrame([(g, "t", p, at, T0) for (g, p), at in stored.items()],
+                                    "group_id string, topic string, partition int, until_offset long, commit_time timestamp")
+    got = {(r.group_id, r.partition): (r.position, r.pending) for r in topics.consumer_lag(recs, commits, block).collect()}
+    assert got == {(g, p): (stored.get((g, p)), sum(o >= stored.get((g, p), 0) for o in offsets[p]))
+                   for g in {g for g, _ in stored} for p in range(3)}
+
+
 def test_consumer_lag_counts_records_at_or_after_position(spark):
     recs = records(spark, [("t", 0, o, "x", o) for o in (3, 4, 7)] + [("t", 1, 0, "y", 0)])
     commits = spark.createDataFrame([("g", "t", 0, 4, T0), ("g", "t", 0, 2, T0), ("g", "gone", 0, 9, T0)],
