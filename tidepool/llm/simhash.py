@@ -25,6 +25,8 @@ from tidepool.session import ship_package
 SEED = 42
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 MAX_BITS = 3
+# Fingerprints that share a key and are compared without dividing them further.
+CROWDED = 1024
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 # Shingle hashes turned into bit counts at a time.
@@ -110,6 +112,24 @@ def linked(prints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return links
 
 
+def linked_among(prints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The links of :func:`linked`, found without comparing all fingerprints of a crowded key.
+
+    Fingerprints that differ in ``MAX_BITS`` bits or fewer agree in one of ``MAX_BITS + 1`` equal parts.
+    A key fixes 24 of 64 bits, so each part still tells about 2^10 groups apart: with ``n``
+    fingerprints to a key, each meets about ``n / 256`` others.
+    """
+    if len(prints) <= CROWDED:
+        return linked(prints)
+    found, width = [], 64 // (MAX_BITS + 1)
+    for low in range(0, 64, width):
+        part = prints >> np.uint64(low) & np.uint64((1 << width) - 1)
+        order = np.argsort(part, kind="stable")
+        for group in np.split(prints[order], np.flatnonzero(np.diff(part[order])) + 1):
+            found += linked(group)
+    return found
+
+
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within the runs of equal keys of a sorted partition."""
     def within(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
@@ -119,7 +139,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         two = two[np.bitwise_count(prints[two] ^ prints[two + 1]) <= MAX_BITS]
         found = [(prints[two], prints[two + 1])]
         for at in np.flatnonzero(sizes > 2):
-            found += linked(prints[edges[at]:edges[at + 1]])
+            found += linked_among(prints[edges[at]:edges[at + 1]])
         a, b = (np.concatenate(x).view(np.int64) for x in zip(*found))
         return pa.RecordBatch.from_pydict({"a": a, "b": b})
 
