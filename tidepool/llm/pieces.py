@@ -35,6 +35,9 @@ class PieceMachine:
 
     def __init__(self, model_file: str):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        # The model file holds its normaliser as a compiled machine: character rules, spaces and the leading space.
+        self.normalise = model.normalize
+        self.lead = " " if model.normalize("a").startswith(SPACE) else ""
         names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         special = [model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in range(len(names))]
         self.bytes = {int(name[3:5], 16): i for i, name in enumerate(names) if model.is_byte(i)}
@@ -107,10 +110,8 @@ class PieceMachine:
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text."""
-        if not text:
-            return np.zeros(0, np.int32)
         known = self.known
-        fragments = self.fragments.findall(SPACE + text.replace(" ", SPACE))
+        fragments = self.fragments.findall(self.normalise(text))
         found = list(map(known.get, fragments))
         if None in found:
             for i, (fragment, ids) in enumerate(zip(fragments, found)):
@@ -127,7 +128,7 @@ class PieceMachine:
         sizes = self.sizes[ids]
         stops = np.cumsum(sizes)
         text = self.letters[np.repeat(self.begins[ids] - stops + sizes, sizes) + np.arange(stops[-1] if len(ids) else 0)]
-        return text.tobytes().decode("utf-8", "replace").removeprefix(" ")
+        return text.tobytes().decode("utf-8", "replace").removeprefix(self.lead)
 
 
 def _machine(model_name: str, machines: dict[str, PieceMachine] = {}) -> PieceMachine:
@@ -178,7 +179,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """The rows with the ``text`` behind their ``ids`` as last column; null ids give a null text.
 
-    Decoding restores every text but for the character U+2581, which stands for a space.
+    Decoding restores every text as the model's normaliser left it, but for the character U+2581, which stands for a space.
     """
     name = _shipped(encoded, model_file)
     encoded = encoded.drop("text")
