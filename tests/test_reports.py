@@ -108,3 +108,12 @@ def test_each_row_meets_one_table_clause(lo, hi, n):
     values = ", ".join(f"({'NULL' if k is None else k})" for k in keys)
     rows = duckdb.connect().execute(f'SELECT {meets} FROM (SELECT id::hugeint AS id FROM (VALUES {values}) t(id))').fetchall()
     assert rows == [(1,)] * len(keys)
+
+
+def test_frequent_sets_grow_item_by_item(spark):
+    rng = random.Random(8)
+    # Item 0 stands in every list; most others are rare.
+    lists = [sorted({0, *rng.choices(range(1, 60), weights=[1 / i for i in range(1, 60)], k=6)}) for _ in range(200)]
+    counts = Counter(items for one in lists for n in range(1, len(one) + 1) for items in itertools.combinations(one, n))
+    found = behaviour.frequent_sets(spark.createDataFrame([(one,) for one in lists], "items array<bigint>"), 4).collect()
+    assert sorted((tuple(row["items"]), row.orders) for row in found) == sorted((k, n) for k, n in counts.items() if n >= 4)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.actions import utc_date_text
 from tidepool.operators.clicks import is_valid_click
+from tidepool.session import new_work_path
 
 SESSION = ["session_id", "user_id"]
 
@@ -100,19 +101,41 @@ def page_dwell(actions: DataFrame, shares: Sequence[float] = (0.5, 0.9, 0.99), a
     return found.select("page_id", "timed_views", *(F.get("found", F.lit(i)).alias(f"p{round(100 * share)}") for i, share in enumerate(shares)))
 
 
+def _saved(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared work folder, so that later steps do not work them out again."""
+    path = new_work_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def frequent_sets(lists: DataFrame, least: int) -> DataFrame:
+    """``items, orders`` of every set that stands in ``least`` or more of the ascending lists ``items``.
+
+    Sets grow by one item a step. A row is a set and what follows it in a list, with the number of such
+    lists; only rows of frequent sets grow on. Steps are sums and joins that spill to disk, so memory is
+    bounded however many sets there are.
+    """
+    rows = lists.groupBy(F.col("items").alias("rest")).agg(F.count(F.lit(1)).alias("n")).withColumn("items", F.array().cast("array<bigint>"))
+    found = []
+    while True:
+        longer = rows.select("items", "rest", "n", F.posexplode("rest").alias("at", "item")).select(
+            F.concat("items", F.array("item")).alias("items"), F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "n")
+        longer = _saved(longer.groupBy("items", "rest").agg(F.sum("n").alias("n")), "grown-sets")
+        found.append(_saved(longer.groupBy("items").agg(F.sum("n").alias("orders")).where(F.col("orders") >= least), "frequent-sets"))
+        if found[-1].isEmpty():
+            return reduce(DataFrame.unionAll, found)
+        rows = longer.where(F.size("rest") > 0).join(found[-1].select("items"), "items", "left_semi")
+
+
 def product_sets(actions: DataFrame, min_orders: int = 5) -> DataFrame:
     """Rules of the product sets that stand in ``min_orders`` orders or more: what else an order holds.
 
-    Frequent sets of three products and more are found by growing frequent-pattern trees, one group of
-    products per task. Each product of a set is once the one to recommend (``then_product``), the others
+    Each product of a set of three or more is once the one to recommend (``then_product``), the others
     being in the order already (``if_products``).
     """
     lists = actions.where(F.col("order_product_ids").isNotNull()).select(listed_ids(F.col("order_product_ids")).alias("items"))
-    sizes = lists.agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.size("items") > 0).alias("readable")).first()
-    # Half an order below the bound, so that rounding cannot raise it.
-    support = min(1.0, (min_orders - 0.5) / max(1, sizes["readable"]))
-    sets = FPGrowth(itemsCol="items", minSupport=support).fit(lists.where(F.size("items") > 0)).freqItemsets
-    sets = sets.select(F.array_sort("items").alias("items"), F.col("freq").alias("orders"))
+    orders = lists.count()
+    sets = frequent_sets(lists, min_orders)
     joined = lambda items: F.array_join(items.cast("array<string>"), ",")
     known = sets.select(joined(F.col("items")), "orders")
     rules = (sets.where(F.size("items") > 2).select("items", "orders", F.explode("items").alias("then_product"))
@@ -122,7 +145,7 @@ def product_sets(actions: DataFrame, min_orders: int = 5) -> DataFrame:
     return (rules.withColumn("then_text", F.col("then_product").cast("string"))
             .join(known.toDF("if_products", "if_orders"), "if_products").join(known.toDF("then_text", "then_orders"), "then_text")
             .select("if_products", "then_product", F.col("orders").alias("orders_together"), confidence.alias("confidence"),
-                    (confidence / (F.col("then_orders") / F.lit(sizes["orders"]))).alias("lift")))
+                    (confidence / (F.col("then_orders") / F.lit(orders))).alias("lift")))
 
 
 def purchase_funnel(actions: DataFrame) -> DataFrame:
