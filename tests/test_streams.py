@@ -305,3 +305,17 @@ def test_line_log_without_statistics_is_read_in_full(workdir):
     pq.write_table(pa.table({"seq": [0, 1, 2], "arrival": [T0] * 3, "value": ["a", "b", "c"]}),
                    os.path.join(workdir, "lines.parquet"), write_statistics=False)
     assert receiver.LineLogReader({"path": workdir}).latestOffset() == {"seq": 3}
+
+
+def test_files_of_a_batch_are_looked_up_by_few_tasks(spark, workdir):
+    src, out, ckpt = (os.path.join(workdir, x) for x in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    for i in range(200):
+        with open(os.path.join(src, f"{i}.txt"), "w") as f:
+            f.write(f"line {i}\n")
+    tracker = spark.sparkContext.statusTracker()
+    query = files.start_file_landing(spark, src, out, ckpt, ONCE)
+    finish(query)
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) <= 4 * spark.sparkContext.defaultParallelism
+    assert files.landed_lines(spark, out).count() == 200
