@@ -274,6 +274,29 @@ def test_language_model_scores_do_not_depend_on_the_filter_being_sent(docs):
     assert [row.score for row in joined] == pytest.approx([row.score for row in sent])
 
 
+def test_language_model_asks_the_filter_in_groups(docs, monkeypatch):
+    from pyspark.sql import functions as F
+    table = docs.union(docs.where("doc_id < 3"))
+    scores = lambda size: [row.score for row in language_model.score_texts(table, F.col("doc_id") % 3 != 0, megabytes=size).orderBy("doc_id").collect()]
+    sent = scores(1)
+    for name, value in (("COMMON_GRAMS", 40), ("GROUP_BYTES", 500), ("BLOCK_TEXT", 1000), ("TASK_BLOCKS", 1)):
+        monkeypatch.setattr(language_model, name, value)
+    assert scores(0) == pytest.approx(sent)
+
+
+def test_language_model_keeps_no_table_of_all_word_pairs(spark):
+    from pyspark.sql import functions as F
+    from tidepool.session import shared_dir
+    rng = random.Random(5)
+    rows = [(i, " ".join("".join(rng.choices("abcdefghij", k=9)) for _ in range(500))) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    folder = shared_dir(spark).removeprefix("file:")
+    size = lambda: sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+    before = size()
+    assert language_model.score_texts(table, F.lit(True), megabytes=0).where("score < 0").count() == 400
+    assert size() - before < 3 * sum(len(text) for _, text in rows)
+
+
 def test_toxicity_learns_stems(spark, nothing):
     rng = random.Random(4)
     rows, labels = [], []

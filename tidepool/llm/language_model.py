@@ -3,8 +3,8 @@
 The filter holds, for each n-gram, one entry for every level up to the logarithm of its count.
 A lookup probes the levels until one is missing and so recovers the count to within a factor of
 two; no n-gram is stored as text. The filter is as large as its entries need, so every counted
-n-gram is in it. A small filter is broadcast. A larger one stays a table of blocks: each distinct
-n-gram of the texts is looked up in its block, and the scores come from joins.
+n-gram is in it. A small filter is broadcast. A larger one stays a table of blocks: groups of texts
+ask the blocks for their n-grams and are scored beside the answers.
 Beside this model, exact word counts over the whole training corpus give each document's
 unigram score. The most frequent words, a fixed number, are sent to every executor; all others
 stay distributed and are joined.
@@ -13,6 +13,7 @@ stay distributed and are joined.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,16 @@ ENTRY_BITS = 9
 BLOCK_WORDS = 1 << 14
 BLOCK_ENTRIES = BLOCK_WORDS * 64 // ENTRY_BITS
 MOST_LEVELS = 40
+# Where the filter is not broadcast: n-grams whose counts every task knows, 16 bytes each; text bytes that
+# are scored beside their counts; filter blocks of a lookup task; text bytes that may ask one block.
+COMMON_GRAMS, GROUP_BYTES, TASK_BLOCKS, BLOCK_TEXT = 1 << 21, 1 << 25, 32, 1 << 23
+# The groups are scored in so many turns, so that only this part of their n-grams is on disk at once.
+TURNS = 4
+# Stands before all groups of texts, so that a block comes before the n-grams that ask it.
+FILTER_ROW = -1
 # Frequent words whose counts are sent to every executor, 16 bytes each.
 FREQUENT_WORDS = 1 << 20
 WORDS = "code long, doc long, part binary, times int"
-GRAMS = f"{WORDS}, token long"
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 # Weight of the two-word model where its first word is known.
@@ -149,99 +156,182 @@ def log_chance(single: np.ndarray, before: np.ndarray, pairs: np.ndarray, whole:
     return np.log10(np.where(before > 0, PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * chance, chance))
 
 
+def step_scores(model: CountFilter | KnownCounts, data: np.ndarray, bounds: np.ndarray, whole: int) -> np.ndarray:
+    """Scores of some texts under a model's counts."""
+    tokens, edges = token_codes(data, bounds)
+    distinct, which = np.unique(tokens, return_inverse=True)
+    single = model.counts(distinct)[which]
+    before = np.r_[single[-1:], single[:-1]]
+    before[edges[:-1]] = single[edges[1:] - 1]
+    return np.add.reduceat(log_chance(single, before, model.counts(pair_codes(tokens, edges)), whole), edges[:-1])
+
+
+def _scored_rows(batch: pa.RecordBatch, model: CountFilter | KnownCounts, whole: int) -> pa.RecordBatch:
+    scores = [step_scores(model, data, bounds, whole) for _, _, data, bounds in text_steps(batch.column("text"))]
+    return pa.RecordBatch.from_pydict({"doc": batch.column("doc"), "part": batch.column("part"),
+                                       "score": np.concatenate(scores) if scores else np.zeros(0)})
+
+
 def _scored(shared, whole: int) -> Callable:
     """Scores under a broadcast model."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = CountFilter(shared.value)
         for batch in batches:
-            scores = []
-            for _, _, data, bounds in text_steps(batch.column("text")):
-                tokens, edges = token_codes(data, bounds)
-                distinct, which = np.unique(tokens, return_inverse=True)
-                single = model.counts(distinct)[which]
-                before = np.r_[single[-1:], single[:-1]]
-                before[edges[:-1]] = single[edges[1:] - 1]
-                scores.append(np.add.reduceat(log_chance(single, before, model.counts(pair_codes(tokens, edges)), whole), edges[:-1]))
-            yield pa.RecordBatch.from_pydict({"doc": batch.column("doc"), "part": batch.column("part"),
-                                              "score": np.concatenate(scores) if scores else np.zeros(0)})
+            yield _scored_rows(batch, model, whole)
     return run
 
 
-def _distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word pairs of some texts with their two tokens."""
-    for batch in batches:
-        for _, _, data, bounds in text_steps(batch.column("text")):
-            tokens, edges = token_codes(data, bounds)
-            code, at = np.unique(pair_codes(tokens, edges), return_index=True)
-            yield pa.RecordBatch.from_pydict({"code": code.view(np.int64), "before": tokens_before(tokens, edges)[at].view(np.int64),
-                                              "token": tokens[at].view(np.int64)})
+class KnownCounts:
+    """Counts looked up before, for all n-grams that were not seen exactly once."""
+
+    def __init__(self, codes: np.ndarray, seen: np.ndarray):
+        order = np.argsort(codes)
+        self.codes, self.seen = np.r_[codes[order], np.uint64(0)], np.r_[seen[order], 1.0]
 
+    def places(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the codes stand, and which of them are here."""
+        at = np.searchsorted(self.codes[:-1], codes)
+        return at, (self.codes[at] == codes) & (at < len(self.codes) - 1)
 
-def _looked_up(probes: pa.Table, block: pa.Table) -> pa.Table:
-    """Counts of n-grams from their block of the filter."""
-    words = np.frombuffer(block["words"][0].as_py(), np.uint64) if len(block) else np.zeros(BLOCK_WORDS, np.uint64)
-    codes = probes["code"].to_numpy()
-    return pa.table({"code": codes, "pair": probes["pair"], "seen": CountFilter(words).counts(codes.view(np.uint64))})
+    def counts(self, codes: np.ndarray) -> np.ndarray:
+        distinct, which = np.unique(codes, return_inverse=True)
+        at, here = self.places(distinct)
+        return np.where(here, self.seen[at], 1.0)[which]
 
 
-def _pair_chances(whole: int) -> Callable:
+def _rare_grams(common) -> Callable:
+    """The distinct words and word pairs of each text that are not ``common``, with the text's group."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = KnownCounts(*common.value)
         for batch in batches:
-            single, before, pairs = (batch.column(name).to_numpy() for name in ("single", "previous", "pairs"))
-            yield pa.RecordBatch.from_pydict({"code": batch.column("code"), "chance": log_chance(single, before, pairs, whole)})
+            groups = batch.column("group").to_numpy()
+            for row, end, data, bounds in text_steps(batch.column("text")):
+                tokens, edges = token_codes(data, bounds)
+                owner = np.repeat(groups[row:end], np.diff(edges))
+                for codes in (tokens, pair_codes(tokens, edges)):
+                    distinct, which = np.unique(codes, return_inverse=True)
+                    rare = ~known.places(distinct)[1][which]
+                    # One number for group and code, so that a plain sort finds what a group asks for twice.
+                    asked = np.unique(owner[rare].astype(np.int64) * len(distinct) + which[rare])
+                    yield pa.RecordBatch.from_pydict({"code": distinct[asked % len(distinct)].view(np.int64),
+                                                      "group": (asked // len(distinct)).astype(np.int32)})
     return run
 
 
-def scores_by_joins(texts: DataFrame, table: DataFrame, blocks: int, whole: int) -> DataFrame:
-    """``doc, part, score`` of every text under a filter of any size, which no task holds as a whole.
+def _looked_up(blocks: int) -> Callable:
+    """Counts of n-grams that follow their block of the filter; those seen once are left out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, model = -1, None
+        for batch in batches:
+            codes, groups, words = batch.column("code").to_numpy(), batch.column("group").to_numpy(), batch.column("words")
+            heads = np.flatnonzero(groups == FILTER_ROW)
+            for start, end in zip(np.r_[0, heads], np.r_[heads, len(codes)]):
+                if start < end and groups[start] == FILTER_ROW:
+                    block, model = codes[start], CountFilter(np.frombuffer(words[start].as_py(), np.uint64))
+                    start += 1
+                asked, seen = codes[start:end], np.zeros(end - start)
+                # A block without entries has no row, and nothing in it was seen.
+                own = asked % blocks == block
+                if own.any():
+                    seen[own] = model.counts(asked[own].view(np.uint64))
+                told = seen != 1
+                yield pa.RecordBatch.from_pydict({"group": groups[start:end][told], "code": asked[told], "seen": seen[told]})
+    return run
+
 
-    A pair's probability is the same in all texts, so it is worked out once and joined.
+def looked_up(grams: DataFrame, table: DataFrame, blocks: int, copies: int = 1) -> DataFrame:
+    """``group, code, seen`` of the n-grams (``code, group``) whose count in the filter is not one.
+
+    Each block of the filter goes to the task that holds the n-grams of this block; with several
+    ``copies`` of the filter, the groups are dealt to them.
     """
-    pairs = materialize(texts.mapInArrow(_distinct_pairs, "code long, before long, token long").groupBy("code")
-                        .agg(F.first("before").alias("before"), F.first("token").alias("token")), "text-pairs")
-    # Every token before another one is itself a token of some text, ends included.
-    probes = pairs.select("code", F.lit(True).alias("pair")).union(pairs.select("token", F.lit(False)).distinct())
-    # Many more texts than the model was learned from: a block's probes are dealt to several copies of it.
-    copies = pairs.count() // (blocks * BLOCK_ENTRIES) + 1
-    probes = probes.withColumns({"block": F.pmod("code", F.lit(blocks)).cast("long"), "copy": F.pmod(F.xxhash64("code"), F.lit(copies)).cast("long")})
-    table = table.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
-    # Blocks that no text asks for have no probes and give no rows.
-    seen = materialize(probes.groupBy("block", "copy").cogroup(table.groupBy("block", "copy"))
-                       .applyInArrow(_looked_up, "code long, pair boolean, seen double"), "looked-up-counts")
-    singles = seen.where("NOT pair")
-    chances = (pairs.join(seen.where("pair").select("code", F.col("seen").alias("pairs")), "code")
-               .join(singles.select(F.col("code").alias("token"), F.col("seen").alias("single")), "token")
-               .join(singles.select(F.col("code").alias("before"), F.col("seen").alias("previous")), "before")
-               .select("code", "single", "previous", "pairs").mapInArrow(_pair_chances(whole), "code long, chance double"))
-    ends = F.sum(F.when(F.col("token") == int(END), F.col("times")).otherwise(0))
-    sums = (texts.mapInArrow(_document_grams(True), GRAMS).join(chances, "code").groupBy("doc", "part")
-            .agg((F.sum(F.col("times") * F.col("chance")) / ends).alias("score")))
-    return texts.select("doc", "part").join(sums, ["doc", "part"])
-
-
-def _document_grams(pairs: bool) -> Callable:
-    """Each text's distinct tokens, or token pairs with their last token, and how often it has them."""
+    copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    stored = table.select(F.col("block").alias("code"), F.lit(FILTER_ROW).alias("group"), "words", copy.alias("copy"))
+    rows = grams.select("code", "group", F.lit(None).cast("binary").alias("words"), F.pmod("group", F.lit(copies)).alias("copy")).unionByName(stored)
+    block = F.pmod("code", F.lit(blocks))
+    return (rows.repartition(blocks * copies // TASK_BLOCKS + 1, block, "copy").sortWithinPartitions(block, "copy", "group")
+            .mapInArrow(_looked_up(blocks), "group int, code long, seen double"))
+
+
+def common_grams(counts: DataFrame, table: DataFrame, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent n-grams, whole count levels of them up to ``COMMON_GRAMS``, and their counts in the filter."""
+    level = F.floor(F.log2("n"))
+    least, total = MOST_LEVELS, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > COMMON_GRAMS or row["level"] == 0:
+            break
+        least = row["level"]
+    found = looked_up(counts.where(level >= least).select("code", F.lit(0).alias("group")), table, blocks).toArrow()
+    return found["code"].to_numpy().view(np.uint64), found["seen"].to_numpy()
+
+
+def _scored_groups(common, whole: int) -> Callable:
+    """Scores of texts that follow the counts which their group asked for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, answers, model = None, [], None
         for batch in batches:
-            doc, part = batch.column("doc").to_numpy(), batch.column("part")
-            for row, _, data, bounds in text_steps(batch.column("text")):
-                tokens, edges = token_codes(data, bounds)
-                codes = pair_codes(tokens, edges) if pairs else tokens
-                owner = np.repeat(np.arange(len(bounds) - 1), np.diff(edges))
-                order = np.lexsort((codes, owner))
-                codes, owner = codes[order], owner[order]
-                head = np.flatnonzero(np.r_[True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1])])
-                columns = {"code": codes[head].view(np.int64), "doc": doc[owner[head] + row], "part": part.take(pa.array(owner[head] + row)),
-                           "times": np.diff(np.r_[head, len(codes)]).astype(np.int32)}
-                yield pa.RecordBatch.from_pydict(columns | ({"token": tokens[order[head]].view(np.int64)} if pairs else {}))
+            groups, texts = batch.column("group").to_numpy(), batch.column("text").is_valid().to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((groups[1:] != groups[:-1]) | (texts[1:] != texts[:-1])) + 1
+            for start, end in zip(np.r_[0, cuts], np.r_[cuts, len(groups)]):
+                if start == end:
+                    continue
+                rows = batch.slice(start, end - start)
+                if groups[start] != group:
+                    group, answers, model = groups[start], [common.value], None
+                if not texts[start]:
+                    answers.append((rows.column("code").to_numpy().view(np.uint64), rows.column("seen").to_numpy()))
+                    continue
+                model = model or KnownCounts(*map(np.concatenate, zip(*answers)))
+                yield _scored_rows(rows, model, whole)
     return run
 
 
+def scores_by_lookup(texts: DataFrame, counts: DataFrame, table: DataFrame, blocks: int, whole: int) -> DataFrame:
+    """``doc, part, score`` of every text under a filter of any size, which no task holds as a whole.
+
+    Texts are dealt to groups. A group asks the filter's blocks for its n-grams, but for the most
+    frequent ones, which every task knows. Most of the others were seen once, so only other counts
+    are sent back; then the group's texts are scored beside them.
+    """
+    table = materialize(table, "filter-blocks")
+    common = texts.sparkSession.sparkContext.broadcast(common_grams(counts, table, blocks))
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size")).first()["size"]
+    groups = size // (TURNS * GROUP_BYTES) + 1
+    # Many more texts than the model was learned from ask several copies of the filter.
+    copies = groups * GROUP_BYTES // (blocks * BLOCK_TEXT) + 1
+    place = F.pmod(F.xxhash64("doc", "part"), F.lit(groups * TURNS))
+    scores = []
+    for turn in range(TURNS):
+        grouped = texts.where(place % TURNS == turn).withColumn("group", F.floor(place / TURNS).cast("int"))
+        asked = grouped.select("text", "group").mapInArrow(_rare_grams(common), "code long, group int")
+        answers = materialize(looked_up(asked, table, blocks, copies), "looked-up-counts")
+        rows = (grouped.unionByName(answers, allowMissingColumns=True).repartition(groups, "group")
+                .sortWithinPartitions("group", F.col("text").isNotNull()))
+        scores.append(materialize(rows.mapInArrow(_scored_groups(common, whole), "doc long, part binary, score double"), "text-scores"))
+    return reduce(DataFrame.union, scores)
+
+
+def _document_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct tokens and how often it has them."""
+    for batch in batches:
+        doc, part = batch.column("doc").to_numpy(), batch.column("part")
+        for row, _, data, bounds in text_steps(batch.column("text")):
+            codes, edges = token_codes(data, bounds)
+            owner = np.repeat(np.arange(len(bounds) - 1), np.diff(edges))
+            order = np.lexsort((codes, owner))
+            codes, owner = codes[order], owner[order]
+            head = np.flatnonzero(np.r_[True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1])])
+            yield pa.RecordBatch.from_pydict({
+                "code": codes[head].view(np.int64), "doc": doc[owner[head] + row], "part": part.take(pa.array(owner[head] + row)),
+                "times": np.diff(np.r_[head, len(codes)]).astype(np.int32)})
+
+
 def _rare_tokens(frequent) -> Callable:
     """The distinct tokens of each text that are not ``frequent``, and its end."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = frequent.value[0]
-        for batch in _document_grams(False)(batches):
+        for batch in _document_words(batches):
             code = batch.column("code").to_numpy()
             yield batch.filter(pa.array((codes[np.searchsorted(codes[:-1], code)] != code) | (code == int(END))))
     return run
@@ -293,7 +383,7 @@ def score_texts(docs: DataFrame, learn_from: Column, megabytes: int = 128) -> Da
     log10 probability) and ``score`` (log10 probability under the filter's model), one row per
     distinct id and text, repeated as often as the row is. Null and empty texts are one end
     token. A null ``learn_from`` leaves a document out of training. Other columns are ignored.
-    A filter of up to ``megabytes`` is broadcast, a larger one joined; the scores are the same.
+    A filter of up to ``megabytes`` is broadcast, a larger one asked block by block; the scores are the same.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -308,7 +398,7 @@ def score_texts(docs: DataFrame, learn_from: Column, megabytes: int = 128) -> Da
         shared = spark.sparkContext.broadcast(gathered(table, blocks))
         scores = texts.mapInArrow(_scored(shared, whole), "doc long, part binary, score double")
     else:
-        scores = scores_by_joins(texts, table, blocks, whole)
+        scores = scores_by_lookup(texts, counts, table, blocks, whole)
 
     exact = exact_scores(texts, words, whole)
     return (scores.join(exact, ["doc", "part"])
