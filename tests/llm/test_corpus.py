@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -408,6 +409,24 @@ def test_pieces_follow_the_normaliser_of_the_model(texts, model_file, workdir):
         assert machine.encode(text).tolist() == library.encode(text)
 
 
+def test_remembered_fragments_take_little_memory(model_file):
+    machine, draw = pieces.PieceMachine(model_file), random.Random(5)
+    # Made-up words, each a fragment of its own.
+    text = " ".join("".join(draw.choices("aeinorst", k=9)) for _ in range(20_000))
+    tracemalloc.start()
+    machine.encode(text)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 350 * 20_000
+
+
+def test_long_fragments_and_unknown_characters_equal_the_library(model_file):
+    import sentencepiece
+    library, machine = sentencepiece.SentencePieceProcessor(model_file=model_file), pieces.PieceMachine(model_file)
+    for text in ["internationalisation" * 500, "ab\U0001f600" * 700, "\U0001f600" * 1000 + "the", "中文字" * 900]:
+        assert machine.encode(text).tolist() == library.encode(text)
+
+
 def test_piece_encodings_are_decoded_again(spark, docs, texts, model_file, workdir):
     docs.write.parquet(os.path.join(workdir, "documents.parquet"))
     found = {row.doc_id: row.decoded_sha256 for row in jobs.piece_encodings(spark, workdir).collect()}

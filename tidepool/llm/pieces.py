@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -28,6 +29,10 @@ from tidepool.session import ship_package
 SPACE = "▁"
 # Encoded fragments and piece pairs remembered per task; beyond that the memory starts afresh.
 REMEMBERED = 400_000
+# Characters that tell which lengths a piece can have that ends with them.
+TAIL = 4
+# A position whose state no arc has asked for yet.
+UNKNOWN = -1
 
 
 class PieceMachine:
@@ -55,58 +60,86 @@ class PieceMachine:
         joined = {pair for name in self.ids for pair in re.findall(rf"(?=({letter}{other}|{other}{letter}))", name)}
         letter = rf"[^\W\d_{''.join(sorted(c for pair in joined for c in pair if re.match(letter, c)))}]"
         self.fragments = re.compile(rf"{SPACE}*(?:{letter}+|(?:(?!{letter})[^{SPACE}\n\t])+)|{SPACE}+|[\n\t]")
-        self.open: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.names = names
+        # Lengths of the pieces that can end behind the same characters, the longest first.
+        ends: dict[str, set[int]] = {}
+        for name in self.ids:
+            ends.setdefault(name[-TAIL:], set()).add(len(name))
+        tails = {name[-n:] for name in self.ids for n in range(1, TAIL + 1)}
+        self.lengths = {tail: tuple(sorted({n for i in range(len(tail)) for n in ends.get(tail[i:], ())}, reverse=True)) for tail in tails}
+        self.lengths[""] = ()
+        self.open: dict[int, bool] = {}
+        self.known: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours by score, the leftmost first among equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if score == -np.inf:
-                break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+        parts, score = list(text), self.scores.get
+        gains = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while gains and (most := max(gains)) > -np.inf:
+            at = gains.index(most)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del gains[at]
+            if at:
+                gains[at - 1] = score(parts[at - 1] + parts[at], -np.inf)
+            if at < len(gains):
+                gains[at] = score(parts[at] + parts[at + 1], -np.inf)
         return parts
 
-    def joins(self, left: str, right: str) -> bool:
-        """Work out whether the pair machine has an open arc from ``left`` to ``right``."""
+    def joins(self, left: int, right: int) -> bool:
+        """Work out whether the pair machine has an open arc from piece ``left`` to piece ``right``."""
         if len(self.open) >= REMEMBERED:
             self.open.clear()
-        found = self.open[left, right] = self.merged(left + right) == [left, right]
+        names = [self.names[left], self.names[right]]
+        found = self.open[left << 32 | right] = self.merged("".join(names)) == names
         return found
 
-    def path(self, text: str) -> tuple[int, ...]:
-        """Pieces on the one open path through a fragment.
+    def state(self, text: str, end: int, last: list[int | None]) -> int | None:
+        """The last piece of the one encoding of ``text[:end]``; states that its arcs ask for are noted in ``last``."""
+        pieces, arcs = self.ids, self.open
+        lengths = self.lengths.get(tail := text[end - TAIL if end > TAIL else 0:end])
+        while lengths is None:
+            tail = tail[1:]
+            lengths = self.lengths.get(tail)
+        for length in lengths:
+            begin = end - length
+            if begin < 0 or (piece := pieces.get(text[begin:end])) is None:
+                continue
+            before = last[begin]
+            if before == UNKNOWN:
+                before = self.state(text, begin, last)
+            if before is not None:
+                joined = arcs.get(before << 32 | piece)
+                if not (self.joins(before, piece) if joined is None else joined):
+                    continue
+            last[end] = piece
+            return piece
+        last[end] = None
+        return None
+
+    def path(self, text: str) -> bytes:
+        """Pieces on the one open path through a fragment, as 32-bit ids.
 
         A prefix of the text has one encoding, so each position keeps one state: its last piece,
-        or none behind a character that only bytes can write, where any piece may follow.
+        or none behind a character that only bytes can write, where any piece may follow. The
+        machines are composed lazily, from the end: only positions that an arc asks for get a state.
         """
-        pieces, arcs = self.ids, self.open
-        last: list[str | None] = [None] * (len(text) + 1)
-        for end in range(1, len(text) + 1):
-            for begin in range(max(0, end - self.longest), end):
-                piece = text[begin:end]
-                if piece not in pieces:
-                    continue
-                before = last[begin]
-                if before is not None:
-                    joined = arcs.get((before, piece))
-                    if joined is None:
-                        joined = self.joins(before, piece)
-                    if not joined:
-                        continue
-                last[end] = piece
-                break
+        last: list[int | None] = [None] + [UNKNOWN] * len(text)
+        # States on the way keep the recursion short in long fragments.
+        for end in range(200, len(text), 200):
+            self.state(text, end, last)
         ids, end = [], len(text)
         while end:
             piece = last[end]
+            if piece == UNKNOWN:
+                piece = self.state(text, end, last)
             if piece is None:
                 ids += [self.bytes[b] for b in reversed(text[end - 1].encode("utf-8", "replace"))]
                 end -= 1
             else:
-                ids.append(self.ids[piece])
-                end -= len(piece)
-        return tuple(reversed(ids))
+                ids.append(piece)
+                end -= len(self.names[piece])
+        ids.reverse()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text."""
@@ -121,7 +154,7 @@ class PieceMachine:
                         if len(known) >= REMEMBERED:
                             known.clear()
                         known[fragment] = ids
-        return np.fromiter(chain.from_iterable(found), np.int32)
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text behind piece ids; invalid bytes become U+FFFD."""
