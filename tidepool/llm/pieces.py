@@ -28,7 +28,7 @@ from tidepool.session import ship_package
 
 SPACE = "▁"
 # Encoded fragments and piece pairs remembered per task; beyond that the memory starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 # Characters that tell which lengths a piece can have that ends with them.
 TAIL = 4
 # A position whose state no arc has asked for yet.
@@ -181,6 +181,8 @@ def _encoded(model_name: str) -> Callable:
                 offsets = pa.array(np.r_[0, np.cumsum([len(x) for x in found])].astype(np.int32))
                 yield pa.RecordBatch.from_arrays([rows.column("doc"), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found)))],
                                                  ["doc", "ids"])
+            # Thousands of long texts: free them before the next batch is read.
+            batch = rows = found = None
     return run
 
 
