@@ -472,6 +472,19 @@ def test_number_tables_are_no_template(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(2, 900), (3, 901)]
 
 
+def test_lists_with_other_numbers_are_copies(spark):
+    asked = "Sort 5, 3, 9, 1 and 4 from small to large"
+    story = "Every morning the old baker writes down how many loaves the village bought: 11 12 13 14 15 16 17 18 19 20 21 22"
+    items = spark.createDataFrame([(1, asked), (2, story)], "item_id long, text string")
+    other = story.split("11")[0] + "61 72 53 84 95 46 37 28 19 10 71 32"
+    texts = ["Sort 8, 2, 7, 6 and 0 from small to large", f"So: {other}.", "They bought 31 32 33 34 35 36 37 38 39 40 41 42",
+             story.split("11")[0] + "5 5 5 5 5 5 5 5 5 5 5 5"]
+    found = {(r.doc_id, r.item_id): r.share for r in decontamination.benchmark_hits(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()}
+    # The last text repeats one number where the item has twelve: only the windows before its list are a copy.
+    assert set(found) == {(0, 1), (1, 2), (3, 2)} and found[0, 1] == found[1, 2] == 1.0 and found[3, 2] < 0.6
+
+
 def test_one_long_text_changes_no_other_verdict(spark):
     rng = random.Random(6)
     words = [*quality.COMMON[:9], "house", "river", "letter", "garden", "winter", "morning", "window"]
